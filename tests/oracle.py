@@ -10,12 +10,15 @@ from pathlib import Path
 import duckdb
 
 from skillscope import schemas
+from skillscope.plans import oracle_sql
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "skillscope" / "plans" / "sql"
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    if not (SQL_DIR / f"{name}.sql").exists():
+        raise FileNotFoundError(name)
+    return oracle_sql.sql(name)
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
