@@ -59,7 +59,8 @@ def lake_root(spark: SparkSession) -> str:
     """Shared folder for written tables.
 
     Taken from ``spark.skillscope.lake.dir``, else from the cluster's
-    ``spark.checkpoint.dir``. Jobs never fall back to a machine-local folder.
+    ``spark.checkpoint.dir``, else from the catalog's warehouse folder
+    ``spark.sql.warehouse.dir``.
     """
     for key in (LAKE_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -69,6 +70,9 @@ def lake_root(spark: SparkSession) -> str:
         value = spark.sparkContext.getCheckpointDir()
     except Exception:
         value = None
+    if value:
+        return value.rstrip("/")
+    value = spark.conf.get("spark.sql.warehouse.dir", None)
     if value:
         return value.rstrip("/")
     raise RuntimeError(

@@ -290,3 +290,36 @@ def select_by_tracked_tag_job(spark: SparkSession, base: str, params: RunParams
     raw = f"{new_workspace(spark, 'select_by_tracked_tag')}/raw_questions"
     sinks.append(pulled, raw)
     return sinks.read_table(spark, raw).select("request_tag", *QUESTION_COLUMNS)
+
+
+# ------------------------------------------------------- schema evolution
+
+def land_present_fields(spark: SparkSession, items: DataFrame, batch: str, table: str) -> DataFrame:
+    """Append item rows batch by batch, each batch carrying only the fields it has values for.
+
+    This is how API responses land: a field no item of a batch carries is
+    absent from that batch. Batches with the same fields are written
+    together, and the table is read with schema merging, so rows of
+    batches without a field read NULL there. The presence check is one
+    aggregation with a row per batch.
+    """
+    fields = [c for c in items.columns if c != batch]
+    presence = items.groupBy(batch).agg(*[F.count(c).alias(c) for c in fields])
+    groups: dict[tuple[str, ...], list] = {}
+    for row in presence.collect():
+        present = tuple(c for c in fields if row[c] > 0)
+        groups.setdefault(present, []).append(row[batch])
+    for present, batches in groups.items():
+        sinks.append(items.where(F.col(batch).isin(batches)).select(batch, *present), table)
+    return sinks.read_table(spark, table, merge_schema=True)
+
+
+def schema_evolving_append_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """Land question items per pull day with only the fields each day carries."""
+    from ..functions.dates import utc_day
+    items = collect_items(Landed(spark, base).question_pages)
+    items = items.withColumn("pull_date", utc_day(F.col(FETCHED_AT)))
+    table = f"{new_workspace(spark, 'schema_evolving_append')}/raw_questions"
+    landed = land_present_fields(spark, items, "pull_date", table)
+    order = [c for c in items.columns if c in landed.columns]
+    return landed.select(*order)

@@ -80,3 +80,25 @@ def merge_warehouse_global_fill_job(spark: SparkSession, base: str, params: RunP
     ws = new_workspace(spark, "merge_warehouse_global_fill")
     staged = stage_all(spark, Landed(spark, base), ws, p)
     return build_warehouse(spark, staged, ws, "global")
+
+
+def popularity_index(spark: SparkSession, landed: Landed, ws: str, params: RunParams) -> DataFrame:
+    """The daily run from raw inputs to the warehouse table.
+
+    Ingest the feed into the snapshot log, extend the vocabulary from that
+    log, refresh Q&A with the extended vocabulary, stage the three signals
+    and merge them.
+    """
+    from .job_feed import ingest_feed, snapshot_log
+    from .vocabulary import refresh_vocabulary
+
+    ingested = ingest_feed(spark, landed.job_feed_files, f"{ws}/feed_ingest")
+    log = snapshot_log(landed.job_postings, ingested)
+    vocabulary = refresh_vocabulary(spark, log, f"{ws}/top_technologies", params, seed=landed.tech_vocabulary)
+    staged = stage_all(spark, landed, ws, params, postings=log, vocabulary=vocabulary)
+    return build_warehouse(spark, staged, ws, params.fill_scope)
+
+
+def popularity_index_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    p = params or RunParams()
+    return popularity_index(spark, Landed(spark, base), new_workspace(spark, "popularity_index"), p)

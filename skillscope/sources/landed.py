@@ -27,3 +27,21 @@ class Landed:
         if name in schemas.LANDED:
             return read_landed(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def stream_landed(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a file stream under its declared schema.
+
+    A table stored as a folder of Parquet files streams file by file; a
+    table stored as a single file streams from its folder with a name filter.
+    """
+    jvm = spark._jvm
+    path = table_path(base, name)
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schemas.LANDED[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
