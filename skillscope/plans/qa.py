@@ -12,7 +12,7 @@ Tables written under a workspace ``ws``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from .. import schemas
 from ..config import RunParams, new_workspace
@@ -31,12 +31,19 @@ ANSWER_COLUMNS = flat_names(schemas.ANSWER_ITEM)
 
 # ------------------------------------------------------------ collection
 
-def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str) -> DataFrame:
-    """Append the items of pages not landed before to ``raw_table``; returns the raw table."""
+def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str,
+               observation: Observation | None = None) -> DataFrame:
+    """Append the items of pages not landed before to ``raw_table``; returns the raw table.
+
+    With an ``observation``, the number of appended rows is observed
+    during the write itself.
+    """
     items = collect_items(pages)
     if sinks.committed(spark, raw_table):
         landed_pages = sinks.read_table(spark, raw_table, merge_schema=True).select(PAGE_ID).distinct()
         items = items.join(landed_pages, PAGE_ID, "left_anti")
+    if observation is not None:
+        items = items.observe(observation, F.count(F.lit(1)).alias("rows"))
     sinks.append(items, raw_table)
     return sinks.read_table(spark, raw_table, merge_schema=True)
 
@@ -149,22 +156,25 @@ class QaRefresh:
             self._cache[name] = build()
         return self._cache[name]
 
-    def _audit(self, step: str, metrics: DataFrame) -> None:
-        """Append one row per metric column of a one-row aggregate."""
-        cols = metrics.columns
-        rows = metrics.select(F.inline(F.array(*[
-            F.struct(F.lit(step).alias("step"), F.lit(c).alias("metric"), F.col(c).cast("long").alias("value"))
-            for c in cols])))
-        sinks.append(rows, f"{self.ws}/audit")
+    def _audit(self, step: str, *observations: Observation) -> None:
+        """Append the metrics observed during a step's writes to the audit table."""
+        rows = [(step, k, int(v)) for o in observations for k, v in o.get.items()]
+        sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"), f"{self.ws}/audit")
 
     def terms(self) -> DataFrame:
         return self._once("terms", lambda: ranked_terms(self.vocabulary))
 
+    def _land(self, step: str, pages: DataFrame, table: str) -> DataFrame:
+        obs = Observation(step)
+        raw = land_pages(self.spark, pages, f"{self.ws}/{table}", obs)
+        self._audit(step, obs)
+        return raw
+
     def raw_questions(self) -> DataFrame:
-        return self._once("raw_q", lambda: land_pages(self.spark, self.landed.question_pages, f"{self.ws}/raw_questions"))
+        return self._once("raw_q", lambda: self._land("collect_questions", self.landed.question_pages, "raw_questions"))
 
     def raw_answers(self) -> DataFrame:
-        return self._once("raw_a", lambda: land_pages(self.spark, self.landed.answer_pages, f"{self.ws}/raw_answers"))
+        return self._once("raw_a", lambda: self._land("collect_answers", self.landed.answer_pages, "raw_answers"))
 
     def dedup_questions(self) -> DataFrame:
         def build():
@@ -185,13 +195,17 @@ class QaRefresh:
 
     def backfill(self) -> DataFrame:
         def build():
-            missing = self.missing_parents()
-            archive = self.landed.question_archive
-            fetched = archive_parents(archive, missing)
+            wanted, found = Observation("missing"), Observation("found")
+            missing = self.missing_parents().observe(wanted, F.count(F.lit(1)).alias("missing_ids"))
+            fetched = archive_parents(self.landed.question_archive, missing).observe(
+                found, F.count(F.lit(1)).alias("backfilled_ids"))
             questions = self.dedup_questions().unionByName(fetched)
             path = sinks.write_version(questions, f"{self.ws}/questions", 1)
-            self._audit("backfill_parents", missing.join(archive.select("question_id"), "question_id", "left_anti")
-                        .agg(F.count_distinct("question_id").alias("still_missing")))
+            m, f = wanted.get["missing_ids"], found.get["backfilled_ids"]
+            rows = [("backfill_parents", "missing_ids", m), ("backfill_parents", "backfilled_ids", f),
+                    ("backfill_parents", "still_missing", m - f)]
+            sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"),
+                         f"{self.ws}/audit")
             return sinks.read_table(self.spark, path)
         return self._once("backfill", build)
 
@@ -202,16 +216,13 @@ class QaRefresh:
         def build():
             off = self.off_topic()
             q, a = prune(self.backfill(), self.dedup_answers(), off)
-            qp = sinks.write_version(q, f"{self.ws}/questions", 2)
-            ap = sinks.write_version(a, f"{self.ws}/answers", 1)
-            q2, a2 = sinks.read_table(self.spark, qp), sinks.read_table(self.spark, ap)
-            removed_q = self.backfill().join(q2.select("question_id"), "question_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("questions_removed"))
-            removed_a = self.dedup_answers().join(a2.select("answer_id"), "answer_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("answers_removed"))
-            self._audit("cascade_prune", removed_q)
-            self._audit("cascade_prune", removed_a)
-            return q2, a2
+            kept_q, kept_a = Observation("kept_questions"), Observation("kept_answers")
+            qp = sinks.write_version(q.observe(kept_q, F.count(F.lit(1)).alias("kept_questions")),
+                                     f"{self.ws}/questions", 2)
+            ap = sinks.write_version(a.observe(kept_a, F.count(F.lit(1)).alias("kept_answers")),
+                                     f"{self.ws}/answers", 1)
+            self._audit("cascade_prune", kept_q, kept_a)
+            return sinks.read_table(self.spark, qp), sinks.read_table(self.spark, ap)
         return self._once("pruned", build)
 
     def questions(self) -> DataFrame:
@@ -222,8 +233,8 @@ class QaRefresh:
 
     def run(self) -> DataFrame:
         """All steps in order; returns the refreshed questions."""
-        for step, df in (("collect_questions", self.raw_questions()), ("collect_answers", self.raw_answers())):
-            self._audit(step, df.agg(F.count(F.lit(1)).alias("rows")))
+        self.raw_questions()
+        self.raw_answers()
         self.dedup_questions()
         self.dedup_answers()
         self.backfill()

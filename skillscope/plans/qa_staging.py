@@ -70,7 +70,7 @@ def stage_qa(refresh: QaRefresh, ws: str) -> tuple[DataFrame, DataFrame]:
     p = refresh.p
     tags_path, index_path = f"{ws}/stackex_staged_tags", f"{ws}/stackex_staged_index"
     staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.broadcast_rows)
-    sinks.replace(staged, tags_path, ["date_stackex"])
+    sinks.replace(staged.repartition("date_stackex"), tags_path, ["date_stackex"])
     staged = sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
     sinks.replace(stage_qa_index(staged, refresh.terms(), p.broadcast_rows), index_path)
     return staged, sinks.read_table(refresh.spark, index_path)
@@ -79,7 +79,7 @@ def stage_qa(refresh: QaRefresh, ws: str) -> tuple[DataFrame, DataFrame]:
 def rebuild_days(refresh: QaRefresh, tags_path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Recompute the staged raw-tag rows of days [first, last] and replace only those days."""
     redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.broadcast_rows)
-    sinks.overwrite_partitions(redo, tags_path, ["date_stackex"])
+    sinks.overwrite_partitions(redo.repartition("date_stackex"), tags_path, ["date_stackex"])
     return sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
 
 
