@@ -107,6 +107,28 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     return sinks.read_table(spark, table).select("date", "technology", "value")
 
 
+def matrix_column_names(keywords: list[str]) -> list[str]:
+    """Column names for keywords: '.' becomes '_', and names equal but for case get a numeric suffix."""
+    seen: dict[str, int] = {}
+    out = []
+    for k in keywords:
+        name = k.replace(".", "_")
+        n = seen.get(name.lower(), 0)
+        seen[name.lower()] = n + 1
+        out.append(name if n == 0 else f"{name}_{n + 1}")
+    return out
+
+
+def trend_matrix(series: DataFrame, keywords: list[str]) -> DataFrame:
+    """Date x keyword matrix of a long series, mean of repeats; keyword columns in the given order.
+
+    Pivot columns are renamed by position (see :func:`matrix_column_names`),
+    so keywords that differ only in case stay separate columns.
+    """
+    wide = series.groupBy("date").pivot("technology", keywords).agg(F.avg("value"))
+    return wide.toDF("date", *matrix_column_names(keywords))
+
+
 # ----------------------------------------------------------------- jobs
 
 def unpivot_trends_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -154,3 +176,18 @@ def trends_hourly_history_job(spark: SparkSession, base: str, params: RunParams
     landed = Landed(spark, base)
     table = f"{new_workspace(spark, 'trends_hourly_history')}/gt_historical_interest"
     return extend_hourly_history(spark, landed.trend_responses, ranked_terms(landed.tech_vocabulary), table, p)
+
+
+def trend_matrix_report_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """All-time single-keyword interest of the stored technologies as a month x technology matrix.
+
+    The keyword list is the vocabulary (a small dimension), read once to
+    fix the pivot columns.
+    """
+    p = params or RunParams()
+    landed = Landed(spark, base)
+    v = landed.tech_vocabulary.where(F.col("technology").isNotNull() & (F.col("technology") != ""))
+    ordered = v.orderBy("import_ts", F.desc("count"), "technology").select("technology")
+    keywords = [r[0] for r in ordered.limit(p.broadcast_rows).collect()]
+    return trend_matrix(trends_single(landed.trend_responses, landed.tech_vocabulary, p.region,
+                                      p.broadcast_rows), keywords)

@@ -171,3 +171,13 @@ def test_days_to_load(spark):
     assert days_to_load(has_y, y, 3).count() == 0
     old = spark.createDataFrame([(dt.date(2022, 4, 20),)], "day date")
     assert [r[0] for r in days_to_load(old, y, 3).collect()] == [y]
+
+
+def test_trend_matrix_keeps_case_variants_apart(spark):
+    from skillscope.plans.trends import trend_matrix
+    df = spark.createDataFrame([("m1", "React", 1.0), ("m1", "react", 3.0), ("m1", "Node.js", 2.0),
+                                ("m1", "Node.js", 4.0), ("m2", "React", 5.0)],
+                               "date string, technology string, value double")
+    out = trend_matrix(df, ["React", "react", "Node.js", "Go"])
+    assert out.columns == ["date", "React", "react_2", "Node_js", "Go"]
+    assert sorted(tuple(r) for r in out.collect()) == [("m1", 1.0, 3.0, 3.0, None), ("m2", 5.0, None, None, None)]
