@@ -45,12 +45,22 @@ def blank_technology_jobs(postings: DataFrame) -> DataFrame:
 
 
 def snapshot_load_counts(postings: DataFrame) -> DataFrame:
-    """Rows, distinct jobs and distinct technologies per fetch."""
-    return postings.groupBy("request_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("job_id").alias("jobs"),
-        F.count_distinct("technology").alias("technologies"),
-    )
+    """Rows, distinct jobs and distinct technologies per fetch.
+
+    Each distinct count is its own aggregation on (fetch, value) that
+    combines map-side; the three per-fetch results are small and joined
+    on the fetch time.
+    """
+    rows = postings.groupBy("request_date").agg(F.count(F.lit(1)).alias("rows"))
+
+    def distinct_per_fetch(col, name):
+        return (postings.select("request_date", col).where(F.col(col).isNotNull()).distinct()
+                .groupBy("request_date").agg(F.count(F.lit(1)).alias(name)))
+
+    out = (rows.join(distinct_per_fetch("job_id", "jobs"), "request_date", "left")
+           .join(distinct_per_fetch("technology", "technologies"), "request_date", "left"))
+    return out.select("request_date", "rows", F.coalesce("jobs", F.lit(0)).alias("jobs"),
+                      F.coalesce("technologies", F.lit(0)).alias("technologies"))
 
 
 def without_fetch_day(postings: DataFrame, day: dt.date) -> DataFrame:

@@ -20,11 +20,16 @@ def top_technologies(postings: DataFrame, k: int) -> DataFrame:
     return ranked.select("technology", "count", F.col("rank").cast("int"))
 
 
-def technology_frequency(postings: DataFrame) -> DataFrame:
-    """Every technology text with its rows and distinct jobs, ranked by rows."""
+def technology_frequency(postings: DataFrame, scratch: str) -> DataFrame:
+    """Every technology text with its rows and distinct jobs, ranked by rows then text.
+
+    Rows and distinct jobs come from one two-level aggregation (per
+    technology and job, then per technology); the rank is a distributed
+    sort, since the set of distinct texts grows with the log.
+    """
     per_job = postings.groupBy("technology", "job_id").agg(F.count(F.lit(1)).alias("n"))
     freq = per_job.groupBy("technology").agg(F.sum("n").alias("rows"), F.count("job_id").alias("jobs"))
-    ranked = rank_all(freq, [F.desc("rows"), F.asc("technology")])
+    ranked = rank_all(freq, [F.desc("rows"), F.asc_nulls_first("technology")], scratch)
     return ranked.select("technology", "rows", "jobs", F.col("rank").cast("int"))
 
 
@@ -81,7 +86,8 @@ def top_k_technologies_job(spark: SparkSession, base: str, params: RunParams | N
 
 
 def technology_frequency_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return technology_frequency(Landed(spark, base).job_postings)
+    scratch = f"{new_workspace(spark, 'technology_frequency')}/sorted"
+    return technology_frequency(Landed(spark, base).job_postings, scratch)
 
 
 def vocabulary_ranked_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:

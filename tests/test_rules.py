@@ -181,3 +181,17 @@ def test_trend_matrix_keeps_case_variants_apart(spark):
     out = trend_matrix(df, ["React", "react", "Node.js", "Go"])
     assert out.columns == ["date", "React", "react_2", "Node_js", "Go"]
     assert sorted(tuple(r) for r in out.collect()) == [("m1", 1.0, 3.0, 3.0, None), ("m2", 5.0, None, None, None)]
+
+
+def test_rank_all_is_a_total_numbering_across_partitions(spark, tmp_path):
+    from skillscope.operators.topk import rank_all
+    rows = [(f"t{i:05d}", (i * 7919) % 13) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, n long").repartition(7)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = rank_all(df, [F.desc("n"), F.asc("k")], str(tmp_path / "sorted"))
+        got = sorted((r.rank, r.k) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = [(i + 1, k) for i, (k, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
+    assert got == want
