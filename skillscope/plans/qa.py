@@ -156,10 +156,20 @@ class QaRefresh:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _record(self, step: str, metrics: dict[str, int]) -> None:
+        """Append a step's counts to the audit table."""
+        rows = [(step, k, int(v)) for k, v in metrics.items()]
+        sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"), f"{self.ws}/audit")
+
     def _audit(self, step: str, *observations: Observation) -> None:
         """Append the metrics observed during a step's writes to the audit table."""
-        rows = [(step, k, int(v)) for o in observations for k, v in o.get.items()]
-        sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"), f"{self.ws}/audit")
+        self._record(step, {k: v for o in observations for k, v in o.get.items()})
+
+    def _write_counted(self, df: DataFrame, table: str, version: int, name: str) -> tuple[str, int]:
+        """Write a table version, counting its rows during the write."""
+        obs = Observation(name)
+        path = sinks.write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, version)
+        return path, int(obs.get["rows"])
 
     def terms(self) -> DataFrame:
         return self._once("terms", lambda: ranked_terms(self.vocabulary))
@@ -186,7 +196,9 @@ class QaRefresh:
     def dedup_answers(self) -> DataFrame:
         def build():
             raw = self.raw_answers()
-            path = sinks.write_version(newest_versions(raw, "answer_id", ANSWER_COLUMNS), f"{self.ws}/answers", 0)
+            path, self._n_answers = self._write_counted(newest_versions(raw, "answer_id", ANSWER_COLUMNS),
+                                                        f"{self.ws}/answers", 0, "dedup_answers")
+            self._record("dedup_answers", {"answers": self._n_answers})
             return sinks.read_table(self.spark, path)
         return self._once("dedup_a", build)
 
@@ -200,12 +212,10 @@ class QaRefresh:
             fetched = archive_parents(self.landed.question_archive, missing).observe(
                 found, F.count(F.lit(1)).alias("backfilled_ids"))
             questions = self.dedup_questions().unionByName(fetched)
-            path = sinks.write_version(questions, f"{self.ws}/questions", 1)
+            path, self._n_questions = self._write_counted(questions, f"{self.ws}/questions", 1, "backfill")
             m, f = wanted.get["missing_ids"], found.get["backfilled_ids"]
-            rows = [("backfill_parents", "missing_ids", m), ("backfill_parents", "backfilled_ids", f),
-                    ("backfill_parents", "still_missing", m - f)]
-            sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"),
-                         f"{self.ws}/audit")
+            self._record("backfill_parents", {"missing_ids": m, "backfilled_ids": f, "still_missing": m - f,
+                                              "questions": self._n_questions})
             return sinks.read_table(self.spark, path)
         return self._once("backfill", build)
 
@@ -216,12 +226,11 @@ class QaRefresh:
         def build():
             off = self.off_topic()
             q, a = prune(self.backfill(), self.dedup_answers(), off)
-            kept_q, kept_a = Observation("kept_questions"), Observation("kept_answers")
-            qp = sinks.write_version(q.observe(kept_q, F.count(F.lit(1)).alias("kept_questions")),
-                                     f"{self.ws}/questions", 2)
-            ap = sinks.write_version(a.observe(kept_a, F.count(F.lit(1)).alias("kept_answers")),
-                                     f"{self.ws}/answers", 1)
-            self._audit("cascade_prune", kept_q, kept_a)
+            qp, kept_q = self._write_counted(q, f"{self.ws}/questions", 2, "kept_questions")
+            ap, kept_a = self._write_counted(a, f"{self.ws}/answers", 1, "kept_answers")
+            self._record("cascade_prune", {"kept_questions": kept_q, "kept_answers": kept_a,
+                                           "removed_questions": self._n_questions - kept_q,
+                                           "removed_answers": self._n_answers - kept_a})
             return sinks.read_table(self.spark, qp), sinks.read_table(self.spark, ap)
         return self._once("pruned", build)
 
@@ -232,7 +241,11 @@ class QaRefresh:
         return self.pruned()[1].select(*ANSWER_COLUMNS)
 
     def run(self) -> DataFrame:
-        """All steps in order; returns the refreshed questions."""
+        """All steps in order; returns the refreshed questions.
+
+        The per-pull audit of the landed pages is written beside the step counts.
+        """
+        sinks.replace(ingest_audit(self.landed.question_pages, self.landed.answer_pages), f"{self.ws}/ingest_audit")
         self.raw_questions()
         self.raw_answers()
         self.dedup_questions()
