@@ -129,6 +129,16 @@ def trend_matrix(series: DataFrame, keywords: list[str]) -> DataFrame:
     return wide.toDF("date", *matrix_column_names(keywords))
 
 
+def recent_hourly_scores(responses: DataFrame, terms: DataFrame, params: RunParams, days: int) -> DataFrame:
+    """Hourly rounded mean score per tracked term over the ``days`` days before ``as_of``."""
+    hi = F.lit(params.as_of).cast("timestamp_ntz")
+    lo = F.lit(params.as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    hourly = _series(responses, HOURLY, params.region).where((F.col("date") >= lo) & (F.col("date") < hi))
+    long = unpivot_trends(hourly).withColumn("technology", F.lower("technology"))
+    long = semi_join_in(long, terms, "technology", "term", params.broadcast_rows)
+    return rounded_mean_scores(long, "date")
+
+
 # ----------------------------------------------------------------- jobs
 
 def unpivot_trends_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -191,3 +201,19 @@ def trend_matrix_report_job(spark: SparkSession, base: str, params: RunParams |
     keywords = [r[0] for r in ordered.limit(p.broadcast_rows).collect()]
     return trend_matrix(trends_single(landed.trend_responses, landed.tech_vocabulary, p.region,
                                       p.broadcast_rows), keywords)
+
+
+RECENT_DAYS = 5
+
+
+def trend_recent_matrix_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """Hour x term matrix of the hourly interest in the region over the five days before ``as_of``.
+
+    Columns follow the terms' rank; the term list is the ranked
+    vocabulary (a small dimension), read once to fix the pivot columns.
+    """
+    p = params or RunParams()
+    landed = Landed(spark, base)
+    terms = ranked_terms(landed.tech_vocabulary)
+    keywords = [r[0] for r in terms.orderBy("rank").select("term").limit(p.broadcast_rows).collect()]
+    return trend_matrix(recent_hourly_scores(landed.trend_responses, terms, p, RECENT_DAYS), keywords)
