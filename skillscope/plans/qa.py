@@ -150,6 +150,7 @@ class QaRefresh:
         self.spark, self.landed, self.ws, self.p = spark, landed, ws, params
         self.vocabulary = vocabulary if vocabulary is not None else landed.tech_vocabulary
         self._cache: dict[str, DataFrame] = {}
+        self._pending: list[tuple[str, str, int]] = []
 
     def _once(self, name, build):
         if name not in self._cache:
@@ -157,9 +158,15 @@ class QaRefresh:
         return self._cache[name]
 
     def _record(self, step: str, metrics: dict[str, int]) -> None:
-        """Append a step's counts to the audit table."""
-        rows = [(step, k, int(v)) for k, v in metrics.items()]
-        sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"), f"{self.ws}/audit")
+        """Note a step's counts; :meth:`flush_audit` appends them to the audit table."""
+        self._pending.extend((step, k, int(v)) for k, v in metrics.items())
+
+    def flush_audit(self) -> None:
+        """Append the noted step counts to the audit table in one small write."""
+        if self._pending:
+            rows, self._pending = self._pending, []
+            sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"),
+                         f"{self.ws}/audit")
 
     def _audit(self, step: str, *observations: Observation) -> None:
         """Append the metrics observed during a step's writes to the audit table."""
@@ -172,7 +179,8 @@ class QaRefresh:
         return path, int(obs.get["rows"])
 
     def terms(self) -> DataFrame:
-        return self._once("terms", lambda: ranked_terms(self.vocabulary))
+        """Ranked terms of the run, cached: a small dimension read by most steps."""
+        return self._once("terms", lambda: ranked_terms(self.vocabulary).cache())
 
     def _land(self, step: str, pages: DataFrame, table: str) -> DataFrame:
         obs = Observation(step)
@@ -216,6 +224,7 @@ class QaRefresh:
             m, f = wanted.get["missing_ids"], found.get["backfilled_ids"]
             self._record("backfill_parents", {"missing_ids": m, "backfilled_ids": f, "still_missing": m - f,
                                               "questions": self._n_questions})
+            self.flush_audit()
             return sinks.read_table(self.spark, path)
         return self._once("backfill", build)
 
@@ -231,6 +240,7 @@ class QaRefresh:
             self._record("cascade_prune", {"kept_questions": kept_q, "kept_answers": kept_a,
                                            "removed_questions": self._n_questions - kept_q,
                                            "removed_answers": self._n_answers - kept_a})
+            self.flush_audit()
             return sinks.read_table(self.spark, qp), sinks.read_table(self.spark, ap)
         return self._once("pruned", build)
 
@@ -262,19 +272,31 @@ def _refresh(spark, base, params, job) -> QaRefresh:
 # ----------------------------------------------------------------- jobs
 
 def collect_questions_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return _refresh(spark, base, params, "collect_questions").raw_questions().select(*QUESTION_COLUMNS)
+    r = _refresh(spark, base, params, "collect_questions")
+    raw = r.raw_questions()
+    r.flush_audit()
+    return raw.select(*QUESTION_COLUMNS)
 
 
 def collect_answers_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return _refresh(spark, base, params, "collect_answers").raw_answers().select(*ANSWER_COLUMNS)
+    r = _refresh(spark, base, params, "collect_answers")
+    raw = r.raw_answers()
+    r.flush_audit()
+    return raw.select(*ANSWER_COLUMNS)
 
 
 def dedup_questions_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return _refresh(spark, base, params, "dedup_questions").dedup_questions()
+    r = _refresh(spark, base, params, "dedup_questions")
+    out = r.dedup_questions()
+    r.flush_audit()
+    return out
 
 
 def dedup_answers_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return _refresh(spark, base, params, "dedup_answers").dedup_answers()
+    r = _refresh(spark, base, params, "dedup_answers")
+    out = r.dedup_answers()
+    r.flush_audit()
+    return out
 
 
 def missing_parents_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
