@@ -107,6 +107,14 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     return sinks.read_table(spark, table).select("date", "technology", "value")
 
 
+def pivot_keywords(keywords: DataFrame, limit: int) -> list[str]:
+    """The pivot columns, in order; fails rather than drop keywords past ``limit``."""
+    values = [r[0] for r in keywords.limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"more than {limit} keywords to pivot; report them in long form instead")
+    return values
+
+
 def matrix_column_names(keywords: list[str]) -> list[str]:
     """Column names for keywords: '.' becomes '_', and names equal but for case get a numeric suffix."""
     seen: dict[str, int] = {}
@@ -198,7 +206,7 @@ def trend_matrix_report_job(spark: SparkSession, base: str, params: RunParams |
     landed = Landed(spark, base)
     v = landed.tech_vocabulary.where(F.col("technology").isNotNull() & (F.col("technology") != ""))
     ordered = v.orderBy("import_ts", F.desc("count"), "technology").select("technology")
-    keywords = [r[0] for r in ordered.limit(p.broadcast_rows).collect()]
+    keywords = pivot_keywords(ordered, p.broadcast_rows)
     return trend_matrix(trends_single(landed.trend_responses, landed.tech_vocabulary, p.region,
                                       p.broadcast_rows), keywords)
 
@@ -215,5 +223,5 @@ def trend_recent_matrix_job(spark: SparkSession, base: str, params: RunParams |
     p = params or RunParams()
     landed = Landed(spark, base)
     terms = ranked_terms(landed.tech_vocabulary)
-    keywords = [r[0] for r in terms.orderBy("rank").select("term").limit(p.broadcast_rows).collect()]
+    keywords = pivot_keywords(terms.orderBy("rank").select("term"), p.broadcast_rows)
     return trend_matrix(recent_hourly_scores(landed.trend_responses, terms, p, RECENT_DAYS), keywords)
