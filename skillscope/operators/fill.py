@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from .joins import broadcast_if_small
+
 
 def forward_fill(df: DataFrame, columns: Sequence[str], key: str, order: str) -> DataFrame:
     """Each NULL takes its key's latest earlier non-NULL value, in ``order``."""
@@ -14,13 +16,14 @@ def forward_fill(df: DataFrame, columns: Sequence[str], key: str, order: str) ->
 
 
 def forward_fill_global(df: DataFrame, columns: Sequence[str], key: str, order: str,
-                        key_rank: DataFrame, rank: str) -> DataFrame:
+                        key_rank: DataFrame, rank: str, broadcast_rows: int = 100_000) -> DataFrame:
     """Fill down the whole table ordered by (key rank, order), crossing keys.
 
     The fill is done per key; then one row per key carries each column's
     last value, a window over that small per-key table hands them to the
-    next keys, and a broadcast join fills each key's leading gaps. No
-    window ever sees all fact rows at once.
+    next keys, and a join (broadcast when the keys are proven at most
+    ``broadcast_rows``) fills each key's leading gaps. No window ever sees
+    all fact rows at once.
     ``key_rank`` holds one row per key with its ``rank``.
     """
     filled = forward_fill(df, columns, key, order)
@@ -28,6 +31,7 @@ def forward_fill_global(df: DataFrame, columns: Sequence[str], key: str, order:
     tail = tail.join(key_rank.select(key, rank), key, "inner")
     prior = Window.orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
     carry = tail.select(key, *[F.last(c, ignorenulls=True).over(prior).alias(f"_carry_{c}") for c in columns])
-    out = filled.join(F.broadcast(carry), key, "left")
+    carry, _ = broadcast_if_small(carry, broadcast_rows)
+    out = filled.join(carry, key, "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in columns}).drop(
         *[f"_carry_{c}" for c in columns])

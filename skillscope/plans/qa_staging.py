@@ -10,7 +10,7 @@ from ..config import RunParams, day_epoch, new_workspace
 from ..functions.dates import epoch_day
 from ..functions.tags import UNMATCHED_LABEL, java_override
 from ..operators.indexing import index_to_peak
-from ..operators.joins import semi_join_in
+from ..operators.joins import broadcast_if_small, semi_join_in
 from ..operators.matching import substring_matches
 from ..sources import sinks
 from ..sources.landed import Landed
@@ -32,7 +32,8 @@ def classify_raw_tags(raw_tags: DataFrame, terms: DataFrame, limit: int) -> Data
     raw = raw_tags.select("raw_tag").where(F.col("raw_tag").isNotNull()).distinct()
     ranked = terms.select("term", "rank")
     matches = substring_matches(raw, "raw_tag", ranked, "term", limit)
-    best = (matches.join(F.broadcast(ranked), "term")
+    ranked_side, _ = broadcast_if_small(ranked, limit)
+    best = (matches.join(ranked_side, "term")
             .groupBy("raw_tag").agg(F.min_by("term", "rank").alias("_best")))
     return raw.join(best, "raw_tag", "left").select(
         "raw_tag", F.coalesce(java_override(F.col("raw_tag")), F.col("_best"), F.lit(UNMATCHED_LABEL)).alias("main_tag"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..config import RunParams, new_workspace
+from ..operators.joins import broadcast_if_small
 from ..operators.topk import rank_all, top_k
 from ..sources import sinks
 from ..sources.landed import Landed
@@ -68,12 +69,17 @@ def ranked_terms(vocabulary: DataFrame) -> DataFrame:
     return ranked.select("term", F.col("_pos.technology").alias("technology"), F.col("rank").cast("int"))
 
 
-def keyword_pairs(vocabulary: DataFrame) -> DataFrame:
-    """All unordered pairs of stored entries (stored case), the earlier-positioned one first."""
+def keyword_pairs(vocabulary: DataFrame, limit: int = 100_000) -> DataFrame:
+    """All unordered pairs of stored entries (stored case), the earlier-positioned one first.
+
+    The output is every pair by definition; one side is broadcast when the
+    vocabulary is proven at most ``limit`` entries.
+    """
     v = vocabulary.where(F.col("technology").isNotNull() & (F.col("technology") != ""))
     pos = F.struct(F.col("import_ts"), (-F.col("count")).alias("neg_count"), F.col("technology"))
     entries = v.select(F.col("technology").alias("kw"), pos.alias("pos"))
-    a, b = entries.alias("a"), F.broadcast(entries.alias("b"))
+    b, _ = broadcast_if_small(entries.alias("b"), limit)
+    a = entries.alias("a")
     return a.join(b, F.col("a.pos") < F.col("b.pos")).select(
         F.col("a.kw").alias("kw_a"), F.col("b.kw").alias("kw_b"))
 
@@ -95,7 +101,8 @@ def vocabulary_ranked_job(spark: SparkSession, base: str, params: RunParams | No
 
 
 def keyword_pairs_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return keyword_pairs(Landed(spark, base).tech_vocabulary)
+    p = params or RunParams()
+    return keyword_pairs(Landed(spark, base).tech_vocabulary, p.broadcast_rows)
 
 
 def refresh_vocabulary(spark: SparkSession, postings: DataFrame, table: str, params: RunParams,
