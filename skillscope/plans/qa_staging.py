@@ -22,21 +22,26 @@ QA_SOURCE = "stackexchange"
 STAGED_TAG_COLUMNS = ["tags", "size", "date_stackex", "source", "tag_stackex"]
 
 
-def classify_raw_tags(raw_tags: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
-    """Main tag of each distinct raw tag.
-
-    'javascript', then 'java', win for raw tags containing them, tracked or
-    not; else the best-ranked term that occurs in the tag; else the label
-    for untracked tags. Matching is by literal, case-sensitive substring.
-    """
+def best_terms(raw_tags: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+    """Per distinct raw tag that some term occurs in: the best-ranked such term."""
     raw = raw_tags.select("raw_tag").where(F.col("raw_tag").isNotNull()).distinct()
     ranked = terms.select("term", "rank")
     matches = substring_matches(raw, "raw_tag", ranked, "term", limit)
     ranked_side, _ = broadcast_if_small(ranked, limit)
-    best = (matches.join(ranked_side, "term")
-            .groupBy("raw_tag").agg(F.min_by("term", "rank").alias("_best")))
-    return raw.join(best, "raw_tag", "left").select(
-        "raw_tag", F.coalesce(java_override(F.col("raw_tag")), F.col("_best"), F.lit(UNMATCHED_LABEL)).alias("main_tag"))
+    return matches.join(ranked_side, "term").groupBy("raw_tag").agg(F.min_by("term", "rank").alias("_best"))
+
+
+def main_tag(raw_tag: F.Column, best: F.Column) -> F.Column:
+    """'javascript', then 'java', for raw tags containing them, tracked or not; else the
+    best-ranked term occurring in the tag; else the label for untracked tags."""
+    return F.coalesce(java_override(raw_tag), best, F.lit(UNMATCHED_LABEL))
+
+
+def classify_raw_tags(raw_tags: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+    """Main tag of each distinct raw tag; matching is by literal, case-sensitive substring."""
+    raw = raw_tags.select("raw_tag").where(F.col("raw_tag").isNotNull()).distinct()
+    best = best_terms(raw, terms, limit)
+    return raw.join(best, "raw_tag", "left").select("raw_tag", main_tag(F.col("raw_tag"), F.col("_best")).alias("main_tag"))
 
 
 def daily_raw_tag_counts(questions: DataFrame, terms: DataFrame, first: dt.date, last: dt.date,
@@ -51,10 +56,13 @@ def daily_raw_tag_counts(questions: DataFrame, terms: DataFrame, first: dt.date,
     occurrences = rows.select(epoch_day(F.col("creation_date")).alias("date_stackex"),
                               F.explode("tags").alias("tags")).where(F.col("tags").isNotNull())
     counts = occurrences.groupBy("date_stackex", "tags").agg(F.count(F.lit(1)).alias("size"))
-    main = classify_raw_tags(counts.select(F.col("tags").alias("raw_tag")), terms, limit)
-    out = counts.join(main.withColumnRenamed("raw_tag", "tags"), "tags", "left")
+    # The raw tags come from the counts themselves (the size test keeps the
+    # aggregate whole), so both branches can share one shuffle of the counts.
+    raw = counts.where(F.col("size") > 0).select(F.col("tags").alias("raw_tag"))
+    best = best_terms(raw, terms, limit).withColumnRenamed("raw_tag", "tags")
+    out = counts.join(best, "tags", "left")
     return out.select("tags", "size", "date_stackex", F.lit(QA_SOURCE).alias("source"),
-                      F.col("main_tag").alias("tag_stackex"))
+                      main_tag(F.col("tags"), F.col("_best")).alias("tag_stackex"))
 
 
 def stage_qa_index(staged_tags: DataFrame, terms: DataFrame, limit: int) -> DataFrame:

@@ -48,3 +48,13 @@ def test_no_python_in_plans(landed, build):
 def test_top_k_is_a_per_partition_top_k(landed):
     p = plan(vocabulary.top_technologies(landed.job_postings, 10))
     assert "TakeOrderedAndProject" in p
+
+
+def test_raw_tag_counts_are_shuffled_once(spark, landed):
+    from skillscope.plans import qa_staging
+    df = qa_staging.daily_raw_tag_counts(collect_items(landed.question_pages, lineage=False),
+                                         vocabulary.ranked_terms(landed.tech_vocabulary),
+                                         RunParams().start, RunParams().end, 100)
+    df.collect()
+    final = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ReusedExchange" in final
