@@ -30,6 +30,9 @@ class RunParams:
     backlog_days: int = 3
     # Largest dimension (vocabulary) this run broadcasts; beyond it joins shuffle.
     broadcast_rows: int = 100_000
+    # Most terms matched by substring with a broadcast nested-loop join (each text is
+    # tested against every term); beyond it matching equi-joins substrings instead.
+    match_terms: int = 1_000
 
     @property
     def end(self) -> dt.date:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .joins import row_count_at_most
+from .joins import broadcast_if_small, row_count_at_most
 
 
 def substring_matches(texts: DataFrame, text: str, terms: DataFrame, term: str, limit: int) -> DataFrame:
@@ -20,7 +20,8 @@ def substring_matches(texts: DataFrame, text: str, terms: DataFrame, term: str,
     t = terms.select(term).where(F.col(term).isNotNull() & (F.length(term) > 0)).distinct()
     if row_count_at_most(t, limit) is not None:
         return distinct_texts.join(F.broadcast(t), F.col(text).contains(F.col(term)), "inner")
-    lengths = t.select(F.length(term).alias("_len")).distinct()
+    # One row per distinct term length: at most the longest term's length.
+    lengths, _ = broadcast_if_small(t.select(F.length(term).alias("_len")).distinct(), 10_000)
     grams = (distinct_texts.join(lengths, F.length(text) >= F.col("_len"))
              .select(text, F.explode(F.expr(f"transform(sequence(1, length({text}) - _len + 1), i -> substring({text}, i, _len))")).alias(term)))
     return grams.join(t, term, "inner").select(text, term).distinct()

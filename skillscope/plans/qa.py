@@ -229,7 +229,7 @@ class QaRefresh:
         return self._once("backfill", build)
 
     def off_topic(self) -> DataFrame:
-        return self._once("off", lambda: off_topic(self.backfill(), self.terms(), self.p.broadcast_rows))
+        return self._once("off", lambda: off_topic(self.backfill(), self.terms(), self.p.match_terms))
 
     def pruned(self) -> tuple[DataFrame, DataFrame]:
         def build():

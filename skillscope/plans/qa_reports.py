@@ -80,9 +80,9 @@ def answers_with_tags_job(spark: SparkSession, base: str, params: RunParams | No
 
 def term_question_matches_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r = _refresh(spark, base, params, "term_question_matches")
-    return term_matches(r.dedup_questions(), r.terms(), r.p.broadcast_rows)
+    return term_matches(r.dedup_questions(), r.terms(), r.p.match_terms)
 
 
 def technology_share_report_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r = _refresh(spark, base, params, "technology_share_report")
-    return technology_share(r.questions(), r.answers(), r.terms(), r.p.broadcast_rows)
+    return technology_share(r.questions(), r.answers(), r.terms(), r.p.match_terms)

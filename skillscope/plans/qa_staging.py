@@ -78,7 +78,7 @@ def stage_qa(refresh: QaRefresh, ws: str) -> tuple[DataFrame, DataFrame]:
     """Write the staged raw-tag table (partitioned by day) and the staged index table."""
     p = refresh.p
     tags_path, index_path = f"{ws}/stackex_staged_tags", f"{ws}/stackex_staged_index"
-    staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.broadcast_rows)
+    staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.match_terms)
     sinks.replace(staged.repartition("date_stackex"), tags_path, ["date_stackex"])
     staged = sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
     sinks.replace(stage_qa_index(staged, refresh.terms(), p.broadcast_rows), index_path)
@@ -87,7 +87,7 @@ def stage_qa(refresh: QaRefresh, ws: str) -> tuple[DataFrame, DataFrame]:
 
 def rebuild_days(refresh: QaRefresh, tags_path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Recompute the staged raw-tag rows of days [first, last] and replace only those days."""
-    redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.broadcast_rows)
+    redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.match_terms)
     sinks.overwrite_partitions(redo.repartition("date_stackex"), tags_path, ["date_stackex"])
     return sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
 
@@ -104,7 +104,7 @@ def classify_raw_tags_job(spark: SparkSession, base: str, params: RunParams | No
     landed = Landed(spark, base)
     items = collect_items(landed.question_pages, lineage=False)
     raw = items.select(F.explode("tags").alias("raw_tag"))
-    return classify_raw_tags(raw, ranked_terms(landed.tech_vocabulary), p.broadcast_rows)
+    return classify_raw_tags(raw, ranked_terms(landed.tech_vocabulary), p.match_terms)
 
 
 def stage_qa_tags_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
