@@ -39,13 +39,15 @@ def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str,
     during the write itself.
     """
     items = collect_items(pages)
-    if sinks.committed(spark, raw_table):
+    existed = sinks.committed(spark, raw_table)
+    if existed:
         landed_pages = sinks.read_table(spark, raw_table, merge_schema=True).select(PAGE_ID).distinct()
         items = items.join(landed_pages, PAGE_ID, "left_anti")
     if observation is not None:
         items = items.observe(observation, F.count(F.lit(1)).alias("rows"))
     sinks.append(items, raw_table)
-    return sinks.read_table(spark, raw_table, merge_schema=True)
+    # A table made by this one write has one schema; earlier appends may differ.
+    return sinks.read_table(spark, raw_table, merge_schema=existed)
 
 
 def _newest_order() -> list:
