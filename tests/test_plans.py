@@ -58,3 +58,8 @@ def test_raw_tag_counts_are_shuffled_once(spark, landed):
     df.collect()
     final = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "ReusedExchange" in final
+
+
+def test_newest_version_combines_before_the_shuffle(landed):
+    p = plan(newest_versions(collect_items(landed.question_pages), "question_id", QUESTION_COLUMNS))
+    assert "partial_max" in p

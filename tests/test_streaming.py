@@ -61,3 +61,22 @@ def test_tumbling_counts_do_not_depend_on_batches(spark, landing, data_dir):
     got = sinks.read_table(spark, sinks.latest_version(spark, table))
     whole = qa_stream.daily_tag_questions(Landed(spark, f"{data_dir}/odd").question_pages)
     assert spark_rows(got) == spark_rows(whole)
+
+
+def test_feed_stream_restart_after_new_files(spark, tmp_path, data_dir):
+    """Files that arrive after a stop are picked up on restart; nothing is lost or repeated."""
+    base = f"{data_dir}/odd"
+    table = pq.read_table(f"{base}/job_feed_files.parquet").sort_by("file_id")
+    folder = tmp_path / "job_feed_files.parquet"
+    folder.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), folder / "part-00000.parquet")
+    ws = str(tmp_path / "ws")
+    first = feed_stream.stream_job_feed(spark, str(tmp_path), ws)
+    n_first = first.count()
+    pq.write_table(table.slice(half), folder / "part-00001.parquet")
+    out = feed_stream.stream_job_feed(spark, str(tmp_path), ws)
+    batch = job_feed.ingest_feed(spark, Landed(spark, base).job_feed_files, str(tmp_path / "batch"))
+    assert 0 < n_first < out.count()
+    assert spark_rows(job_feed.snapshot_rows(out)) == spark_rows(job_feed.snapshot_rows(batch))
+    assert spark_rows(job_feed.rejects(out)) == spark_rows(job_feed.rejects(batch))
