@@ -53,3 +53,18 @@ def collect_items(pages: DataFrame, lineage: bool = True) -> DataFrame:
     if lineage:
         cols = cols + [F.col(PAGE_ID), F.col(FETCHED_AT)]
     return rows.select(*cols)
+
+
+# Timestamps in landed JSON: ISO 8601 with microseconds and offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def pages_from_json(responses: DataFrame, text: str, page_schema: T.StructType) -> DataFrame:
+    """Parse landed API responses kept as JSON text into page rows under a declared schema.
+
+    Fields missing from a response read NULL; fields the schema does not
+    name are ignored, so later API fields need a wider schema, not a new
+    parser.
+    """
+    parsed = F.from_json(F.col(text), page_schema, {"mode": "PERMISSIVE", "timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return responses.select(parsed.alias("_page")).select("_page.*")

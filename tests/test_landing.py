@@ -32,3 +32,14 @@ def test_later_fields_become_columns(spark, tmp_path):
     narrow = [f for f in files if "bounty_amount" not in spark.read.parquet(f).columns]
     assert narrow, "batches without the field are stored without it"
     assert out.where(F.col("bounty_amount").isNotNull()).count() == 1
+
+
+def test_pages_from_json_round_trip(spark, data_dir):
+    from skillscope import schemas
+    from skillscope.sources.qa_pages import JSON_TIMESTAMP_FORMAT, pages_from_json
+    from tests.oracle import spark_rows
+    pages = Landed(spark, f"{data_dir}/odd").question_pages
+    as_text = pages.select(F.to_json(F.struct(*pages.columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias("body"))
+    back = pages_from_json(as_text, "body", schemas.QUESTION_PAGES)
+    assert back.columns == pages.columns
+    assert spark_rows(back) == spark_rows(pages)
