@@ -12,6 +12,9 @@ Tables written under a workspace ``ws``:
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from .. import schemas
@@ -23,6 +26,7 @@ from ..operators.matching import substring_matches
 from ..sources import sinks
 from ..sources.landed import Landed
 from ..sources.qa_pages import FETCHED_AT, PAGE_ID, collect_items, flat_columns, flat_names
+from .concurrent import run_concurrently
 from .vocabulary import ranked_terms
 
 QUESTION_COLUMNS = flat_names(schemas.QUESTION_ITEM)
@@ -148,25 +152,35 @@ class QaRefresh:
     """
 
     def __init__(self, spark: SparkSession, landed: Landed, ws: str, params: RunParams,
-                 vocabulary: DataFrame | None = None):
+                 vocabulary: DataFrame | Callable[[], DataFrame] | None = None):
+        """``vocabulary`` may be a function giving it, when it is still being built as
+        collection and de-duplication (which do not need it) start."""
         self.spark, self.landed, self.ws, self.p = spark, landed, ws, params
-        self.vocabulary = vocabulary if vocabulary is not None else landed.tech_vocabulary
+        self._vocabulary = vocabulary if vocabulary is not None else landed.tech_vocabulary
         self._cache: dict[str, DataFrame] = {}
         self._pending: list[tuple[str, str, int]] = []
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _once(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
+        """Build a step once, also when independent steps run in parallel threads."""
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._cache:
+                self._cache[name] = build()
         return self._cache[name]
 
     def _record(self, step: str, metrics: dict[str, int]) -> None:
         """Note a step's counts; :meth:`flush_audit` appends them to the audit table."""
-        self._pending.extend((step, k, int(v)) for k, v in metrics.items())
+        with self._guard:
+            self._pending.extend((step, k, int(v)) for k, v in metrics.items())
 
     def flush_audit(self) -> None:
         """Append the noted step counts to the audit table in one small write."""
-        if self._pending:
+        with self._guard:
             rows, self._pending = self._pending, []
+        if rows:
             sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"),
                          f"{self.ws}/audit")
 
@@ -184,6 +198,11 @@ class QaRefresh:
         """Ranked terms of the run, cached: a small dimension read by most steps."""
         return self._once("terms", lambda: ranked_terms(self.vocabulary).cache())
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        v = self._vocabulary
+        return v() if callable(v) else v
+
     def _land(self, step: str, pages: DataFrame, table: str) -> DataFrame:
         obs = Observation(step)
         raw = land_pages(self.spark, pages, f"{self.ws}/{table}", obs)
@@ -257,11 +276,9 @@ class QaRefresh:
 
         The per-pull audit of the landed pages is written beside the step counts.
         """
-        sinks.replace(ingest_audit(self.landed.question_pages, self.landed.answer_pages), f"{self.ws}/ingest_audit")
-        self.raw_questions()
-        self.raw_answers()
-        self.dedup_questions()
-        self.dedup_answers()
+        audit = f"{self.ws}/ingest_audit"
+        run_concurrently(lambda: sinks.replace(ingest_audit(self.landed.question_pages, self.landed.answer_pages), audit),
+                         self.dedup_questions, self.dedup_answers)
         self.backfill()
         return self.questions()
 

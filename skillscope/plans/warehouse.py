@@ -8,6 +8,7 @@ from ..config import RunParams, new_workspace
 from ..operators.fill import forward_fill, forward_fill_global
 from ..sources import sinks
 from ..sources.landed import Landed
+from .concurrent import run_concurrently
 from .job_staging import stage_jobs
 from .qa import QaRefresh
 from .qa_staging import stage_qa
@@ -45,17 +46,27 @@ def merge_signals(trends: DataFrame, jobs: DataFrame, qa: DataFrame, terms: Data
 
 
 def stage_all(spark: SparkSession, landed: Landed, ws: str, params: RunParams,
-              postings: DataFrame | None = None, vocabulary: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Write the three staged tables and return them read back."""
+              postings: DataFrame | None = None, vocabulary: DataFrame | None = None,
+              refresh: QaRefresh | None = None) -> dict[str, DataFrame]:
+    """Write the three staged tables and return them read back.
+
+    The Q&A branch, the job staging and the trend staging share no output
+    and run at the same time.
+    """
     postings = postings if postings is not None else landed.job_postings
     vocabulary = vocabulary if vocabulary is not None else landed.tech_vocabulary
-    refresh = QaRefresh(spark, landed, ws, params, vocabulary)
-    refresh.run()
+    refresh = refresh or QaRefresh(spark, landed, ws, params, vocabulary)
     terms = refresh.terms()
     jobs_path, trends_path = f"{ws}/swissdevjobs_staged", f"{ws}/google_trends"
-    sinks.replace(stage_jobs(postings, vocabulary, params), jobs_path)
-    _, qa_index = stage_qa(refresh, ws)
-    sinks.replace(stage_trends(landed.trend_responses, terms, params), trends_path)
+
+    def qa_branch():
+        refresh.run()
+        return stage_qa(refresh, ws)[1]
+
+    qa_index, _, _ = run_concurrently(
+        qa_branch,
+        lambda: sinks.replace(stage_jobs(postings, vocabulary, params), jobs_path),
+        lambda: sinks.replace(stage_trends(landed.trend_responses, terms, params), trends_path))
     return {"jobs": sinks.read_table(spark, jobs_path), "qa": qa_index,
             "trends": sinks.read_table(spark, trends_path), "terms": terms}
 
@@ -92,10 +103,20 @@ def popularity_index(spark: SparkSession, landed: Landed, ws: str, params: RunPa
     from .job_feed import ingest_feed, snapshot_log
     from .vocabulary import refresh_vocabulary
 
-    ingested = ingest_feed(spark, landed.job_feed_files, f"{ws}/feed_ingest")
-    log = snapshot_log(landed.job_postings, ingested)
-    vocabulary = refresh_vocabulary(spark, log, f"{ws}/top_technologies", params, seed=landed.tech_vocabulary)
-    staged = stage_all(spark, landed, ws, params, postings=log, vocabulary=vocabulary)
+    built: dict[str, DataFrame] = {}
+
+    def feed_and_vocabulary():
+        ingested = ingest_feed(spark, landed.job_feed_files, f"{ws}/feed_ingest")
+        built["log"] = snapshot_log(landed.job_postings, ingested)
+        built["vocabulary"] = refresh_vocabulary(spark, built["log"], f"{ws}/top_technologies", params,
+                                                 seed=landed.tech_vocabulary)
+
+    # Q&A collection and de-duplication need no vocabulary, so they run while
+    # the feed is ingested and the vocabulary extended.
+    refresh = QaRefresh(spark, landed, ws, params, lambda: built["vocabulary"])
+    run_concurrently(feed_and_vocabulary, refresh.dedup_questions, refresh.dedup_answers)
+    staged = stage_all(spark, landed, ws, params, postings=built["log"], vocabulary=built["vocabulary"],
+                       refresh=refresh)
     return build_warehouse(spark, staged, ws, params.fill_scope)
 
 
