@@ -236,6 +236,8 @@ class QaRefresh:
 
     def backfill(self) -> DataFrame:
         def build():
+            # Answers are not needed here, but their de-duplication can run meanwhile.
+            run_concurrently(self.dedup_questions, self.dedup_answers)
             wanted, found = Observation("missing"), Observation("found")
             missing = self.missing_parents().observe(wanted, F.count(F.lit(1)).alias("missing_ids"))
             fetched = archive_parents(self.landed.question_archive, missing).observe(
@@ -256,8 +258,9 @@ class QaRefresh:
         def build():
             off = self.off_topic()
             q, a = prune(self.backfill(), self.dedup_answers(), off)
-            qp, kept_q = self._write_counted(q, f"{self.ws}/questions", 2, "kept_questions")
-            ap, kept_a = self._write_counted(a, f"{self.ws}/answers", 1, "kept_answers")
+            (qp, kept_q), (ap, kept_a) = run_concurrently(
+                lambda: self._write_counted(q, f"{self.ws}/questions", 2, "kept_questions"),
+                lambda: self._write_counted(a, f"{self.ws}/answers", 1, "kept_answers"))
             self._record("cascade_prune", {"kept_questions": kept_q, "kept_answers": kept_a,
                                            "removed_questions": self._n_questions - kept_q,
                                            "removed_answers": self._n_answers - kept_a})
