@@ -366,19 +366,26 @@ def land_present_fields(spark: SparkSession, items: DataFrame, batch: str, table
     """Append item rows batch by batch, each batch carrying only the fields it has values for.
 
     This is how API responses land: a field no item of a batch carries is
-    absent from that batch. Batches with the same fields are written
-    together, and the table is read with schema merging, so rows of
-    batches without a field read NULL there. The presence check is one
-    aggregation with a row per batch.
+    absent from that batch. The items are staged once, partitioned by
+    batch; batches with the same fields are then appended together from
+    their partitions only, and the table is read with
+    schema merging, so rows of batches without a field read NULL there.
+    The presence check is one aggregation with a row per batch.
     """
+    staging = f"{table}_staging"
+    sinks.replace(items, staging, [batch])
+    staged = sinks.read_table(spark, staging)
     fields = [c for c in items.columns if c != batch]
-    presence = items.groupBy(batch).agg(*[F.count(c).alias(c) for c in fields])
+    presence = staged.groupBy(batch).agg(*[F.count(c).alias(c) for c in fields])
     groups: dict[tuple[str, ...], list] = {}
     for row in presence.collect():
         present = tuple(c for c in fields if row[c] > 0)
         groups.setdefault(present, []).append(row[batch])
+
+    # Appends to one table run one after another: concurrent jobs writing
+    # the same folder would share its temporary commit area.
     for present, batches in groups.items():
-        sinks.append(items.where(F.col(batch).isin(batches)).select(batch, *present), table)
+        sinks.append(staged.where(F.col(batch).isin(batches)).select(batch, *present), table)
     return sinks.read_table(spark, table, merge_schema=True)
 
 
