@@ -43,3 +43,39 @@ def test_pages_from_json_round_trip(spark, data_dir):
     back = pages_from_json(as_text, "body", schemas.QUESTION_PAGES)
     assert back.columns == pages.columns
     assert spark_rows(back) == spark_rows(pages)
+
+
+def test_vocabulary_refresh_creates_then_only_grows(spark, data_dir, tmp_path):
+    from skillscope.config import RunParams
+    from skillscope.plans.vocabulary import refresh_vocabulary
+    landed = Landed(spark, f"{data_dir}/odd")
+    p = RunParams()
+    fresh = refresh_vocabulary(spark, landed.job_postings, str(tmp_path / "none"), p)
+    assert fresh.count() == 10 and fresh.where("technology = ''").count() == 0
+    table = str(tmp_path / "vocab")
+    first = refresh_vocabulary(spark, landed.job_postings, table, p, seed=landed.tech_vocabulary)
+    rows = sorted(tuple(r) for r in first.collect())
+    stored = sorted(tuple(r) for r in landed.tech_vocabulary.collect())
+    assert [r for r in rows if r in stored] == stored
+    again = refresh_vocabulary(spark, landed.job_postings, table, p, seed=landed.tech_vocabulary)
+    assert sorted(tuple(r) for r in again.collect()) == rows
+    newest = max(r[1] for r in stored)
+    assert all(r[1] > newest for r in rows if r not in stored)
+
+
+def test_vocabulary_admits_a_newcomer_once(spark, data_dir, tmp_path):
+    from skillscope.config import RunParams
+    from skillscope.plans.vocabulary import refresh_vocabulary
+    landed = Landed(spark, f"{data_dir}/odd")
+    postings = landed.job_postings
+    one = postings.first()
+    busy = spark.range(50_000).select(*[F.lit(one[c]).cast(postings.schema[c].dataType).alias(c)
+                                        for c in postings.columns]).withColumn("technology", F.lit("Zig"))
+    log = postings.unionByName(busy)
+    table = str(tmp_path / "vocab")
+    first = refresh_vocabulary(spark, log, table, RunParams(), seed=landed.tech_vocabulary)
+    zig = first.where("technology = 'Zig'").collect()
+    assert len(zig) == 1 and zig[0]["count"] == 50_000
+    assert zig[0]["import_ts"] > landed.tech_vocabulary.agg(F.max("import_ts")).first()[0]
+    again = refresh_vocabulary(spark, log, table, RunParams(), seed=landed.tech_vocabulary)
+    assert again.count() == first.count()
