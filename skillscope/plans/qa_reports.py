@@ -10,7 +10,6 @@ from ..functions.tags import tag_text
 from ..operators.matching import substring_matches
 from ..sources.landed import Landed
 from .qa import QaRefresh
-from .vocabulary import ranked_terms
 
 
 def questions_per_day(questions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ..config import RunParams, new_workspace
 from ..functions.dates import day_spine
 from ..operators.indexing import index_to_peak
 from ..operators.joins import semi_join_in
-from ..operators.reshape import unpivot_pairs
+from ..operators.reshape import pivot_series, unpivot_pairs
 from ..sources import sinks
 from ..sources.landed import Landed
 from .vocabulary import ranked_terms
@@ -133,7 +133,7 @@ def trend_matrix(series: DataFrame, keywords: list[str]) -> DataFrame:
     Pivot columns are renamed by position (see :func:`matrix_column_names`),
     so keywords that differ only in case stay separate columns.
     """
-    wide = series.groupBy("date").pivot("technology", keywords).agg(F.avg("value"))
+    wide = pivot_series(series, "date", "technology", "value", keywords)
     return wide.toDF("date", *matrix_column_names(keywords))
 
 

@@ -13,7 +13,6 @@ from .job_staging import stage_jobs
 from .qa import QaRefresh
 from .qa_staging import stage_qa
 from .trends import stage_trends
-from .vocabulary import ranked_terms
 
 WAREHOUSE_COLUMNS = ["date", "tag", "gg_trend_value", "indexed_google_trends", "count_swissdevjobs",
                      "indexed_swissdevjobs", "salary_avg", "count_stackex", "indexed_stackex", "avg_indexed"]

@@ -195,3 +195,9 @@ def test_rank_all_is_a_total_numbering_across_partitions(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     want = [(i + 1, k) for i, (k, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
     assert got == want
+
+
+def test_parse_array_literal(spark):
+    from skillscope.functions.tags import parse_array_literal
+    df = spark.createDataFrame([("{python,pandas}",), ("{}",), ("{c#}",)], "t string")
+    assert [r[0] for r in df.select(parse_array_literal(F.col("t"))).collect()] == [["python", "pandas"], [""], ["c#"]]
