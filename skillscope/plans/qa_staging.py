@@ -74,13 +74,19 @@ def stage_qa_index(staged_tags: DataFrame, terms: DataFrame, limit: int) -> Data
     return indexed.select("date_stackex", "tag_stackex", "count_stackex", "indexed_stackex", "source")
 
 
-def stage_qa(refresh: QaRefresh, ws: str) -> tuple[DataFrame, DataFrame]:
-    """Write the staged raw-tag table (partitioned by day) and the staged index table."""
+def stage_qa(refresh: QaRefresh, ws: str, with_index: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Write the staged raw-tag table (partitioned by day) and, unless not wanted, the staged index table.
+
+    The index is computed from the stored raw-tag table, so the questions
+    are read once for both.
+    """
     p = refresh.p
     tags_path, index_path = f"{ws}/stackex_staged_tags", f"{ws}/stackex_staged_index"
     staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.match_terms)
     sinks.replace(staged.repartition("date_stackex"), tags_path, ["date_stackex"])
     staged = sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
+    if not with_index:
+        return staged, None
     sinks.replace(stage_qa_index(staged, refresh.terms(), p.broadcast_rows), index_path)
     return staged, sinks.read_table(refresh.spark, index_path)
 
@@ -109,7 +115,7 @@ def classify_raw_tags_job(spark: SparkSession, base: str, params: RunParams | No
 
 def stage_qa_tags_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r, ws = _refresh(spark, base, params, "stage_qa_tags")
-    return stage_qa(r, ws)[0]
+    return stage_qa(r, ws, with_index=False)[0]
 
 
 def stage_qa_index_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -123,5 +129,5 @@ REBUILD_DAYS = (dt.date(2024, 4, 1), dt.date(2024, 4, 3))
 def rebuild_qa_days_job(spark: SparkSession, base: str, params: RunParams | None = None,
                         days: tuple[dt.date, dt.date] = REBUILD_DAYS) -> DataFrame:
     r, ws = _refresh(spark, base, params, "rebuild_qa_days")
-    stage_qa(r, ws)
+    stage_qa(r, ws, with_index=False)
     return rebuild_days(r, f"{ws}/stackex_staged_tags", *days)
