@@ -119,8 +119,13 @@ def stage_qa_tags_job(spark: SparkSession, base: str, params: RunParams | None =
 
 
 def stage_qa_index_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """The staged index table alone, folded straight from the daily raw-tag counts."""
     r, ws = _refresh(spark, base, params, "stage_qa_index")
-    return stage_qa(r, ws)[1]
+    p = r.p
+    counts = daily_raw_tag_counts(r.questions(), r.terms(), p.start, p.end, p.match_terms)
+    path = f"{ws}/stackex_staged_index"
+    sinks.replace(stage_qa_index(counts, r.terms(), p.broadcast_rows), path)
+    return sinks.read_table(spark, path)
 
 
 REBUILD_DAYS = (dt.date(2024, 4, 1), dt.date(2024, 4, 3))
