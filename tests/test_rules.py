@@ -120,7 +120,8 @@ def test_ranked_terms_merge_case_and_skip_blank(spark):
 
 def test_stage_jobs_case_merge_and_same_day_repeats(spark):
     p = RunParams(start=dt.date(2024, 3, 1), as_of=dt.date(2024, 3, 3))
-    mk = lambda j, t, s, d: (None, j, "x", t, 1, 1, s, d)
+    def mk(j, t, s, d):
+        return (None, j, "x", t, 1, 1, s, d)
     d1 = dt.datetime(2024, 3, 1, 6)
     rows = [mk("j1", "React", 100.0, d1), mk("j1", "react", 100.0, d1.replace(hour=18)),
             mk("j2", "React", 100.0, d1), mk("j2", "React", 120.0, d1.replace(hour=18)),
