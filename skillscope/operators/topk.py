@@ -22,7 +22,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], scratch: str, rank: str = "
 
     A distributed sort, not a single-task window: rows are range-sorted,
     each gets its position inside its sorted partition, and the sorted
-    rows are written to ``scratch`` so that the per-partition counts and
+    rows are written to ``scratch`` (a new folder) so that the per-partition counts and
     the final numbering read the same partitioning. A window over one
     row per partition then gives each partition its offset.
     """
@@ -30,7 +30,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], scratch: str, rank: str = "
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"))
-    sorted_rows.write.mode("overwrite").parquet(scratch)
+    sorted_rows.write.mode("errorifexists").parquet(scratch)
     stored = spark.read.parquet(scratch)
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

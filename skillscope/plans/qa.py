@@ -13,6 +13,7 @@ Tables written under a workspace ``ws``:
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -372,7 +373,7 @@ def land_present_fields(spark: SparkSession, items: DataFrame, batch: str, table
     schema merging, so rows of batches without a field read NULL there.
     The presence check is one aggregation with a row per batch.
     """
-    staging = f"{table}_staging"
+    staging = f"{table}_staging/{uuid.uuid4().hex}"
     sinks.replace(items, staging, [batch])
     staged = sinks.read_table(spark, staging)
     fields = [c for c in items.columns if c != batch]

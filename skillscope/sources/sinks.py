@@ -80,17 +80,30 @@ def write_version(df: DataFrame, table: str, version: int | None = None,
                   partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of ``table`` and return its folder.
 
-    With an explicit ``version`` the write is idempotent: rerunning it
-    replaces that version with the same rows.
+    With an explicit ``version`` the write is idempotent: a version that is
+    already committed is kept as it is (its rows are the same by
+    construction), and only an unfinished attempt of it is replaced.
     """
     if version is None:
         existing = _versions(df.sparkSession, table)
         version = (existing[-1] + 1) if existing else 0
     path = f"{table}/v={version}"
-    replace(df, path, partition_by)
+    write_once(df, path, partition_by)
     return path
 
 
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there; True when written.
+
+    Used for outputs keyed by a batch or version number, which a retry
+    must not land twice.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    replace(df, path, partition_by)
+    return True
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     reader = spark.read
     if merge_schema:

@@ -69,7 +69,7 @@ def run_incremental(pages: DataFrame, ws: str, name: str, key: str, columns: lis
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         items = collect_items(batch)
         raw = f"{ws}/raw_{name}/batch_id={batch_id}"
-        sinks.replace(items, raw)
+        sinks.write_once(items, raw)
         merge_newest(spark, sinks.read_table(spark, raw), table, key, columns, batch_id)
 
     query = (pages.writeStream.foreachBatch(write_batch)

@@ -20,6 +20,7 @@ def test_pages_land_once(spark, data_dir, tmp_path):
 
 
 def test_later_fields_become_columns(spark, tmp_path):
+    # Made-up items for the test.
     rows = [(dt.date(2024, 3, 1), 1, None, "a"), (dt.date(2024, 3, 1), 2, None, "b"),
             (dt.date(2024, 3, 2), 3, 50, "c"), (dt.date(2024, 3, 3), 4, None, None)]
     items = spark.createDataFrame(rows, "pull_date date, question_id long, bounty_amount long, title string")

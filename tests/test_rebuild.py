@@ -18,6 +18,7 @@ def day(d):
 def test_only_chosen_days_change(spark, tmp_path):
     p = RunParams(start=D(2024, 3, 1), as_of=D(2024, 3, 6))
     terms = spark.createDataFrame([("python", 1), ("sql", 2)], "term string, rank int")
+    # Made-up questions for the test.
     schema = "question_id long, tags array<string>, creation_date long"
     before = spark.createDataFrame([(i, ["python", "mysql"], day(D(2024, 3, 1 + i % 5)) + 60) for i in range(20)], schema)
     after = spark.createDataFrame([(i, ["sql"], day(D(2024, 3, 1 + i % 5)) + 60) for i in range(20)], schema)
