@@ -177,7 +177,7 @@ def trends_single_job(spark: SparkSession, base: str, params: RunParams | None =
 
 
 def load_day_once_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    """Days to load judged against the landed hourly responses of the region."""
+    """Days to load, decided against the landed hourly responses of the region."""
     p = params or RunParams()
     landed = Landed(spark, base)
     loaded = _series(landed.trend_responses, HOURLY, p.region).select(F.to_date("date").alias("day")).distinct()
