@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import RunParams, new_workspace
 from ..operators.dedup import latest_per_key
+from ..operators.joins import broadcast_if_small
 from ..plans.qa import ANSWER_COLUMNS, QUESTION_COLUMNS, _newest_order
 from ..sources import sinks
 from ..sources.landed import stream_landed
@@ -48,18 +49,29 @@ def tumbling_daily_counts_job(spark: SparkSession, base: str, params: RunParams
 
 
 def merge_newest(spark: SparkSession, batch_items: DataFrame, table: str, key: str, columns: list[str],
-                 batch_id: int) -> None:
+                 batch_id: int, limit: int = 1_000_000) -> None:
     """Write version ``batch_id`` of ``table``: the newest row per key of the previous version and the batch.
 
+    Only ids the batch carries are re-aggregated; rows of other ids pass
+    through an anti-join (with the batch's ids broadcast when proven at
+    most ``limit``), so the table is not shuffled by id on every batch.
     The previous version is the newest committed one below ``batch_id``,
     so replaying a batch rebuilds the same version.
     """
     keep = columns + [c for c in batch_items.columns if c.startswith("_")]
     rows = batch_items.select(*keep)
     versions = [v for v in sinks._versions(spark, table) if v < batch_id]
-    if versions:
-        rows = sinks.read_table(spark, f"{table}/v={versions[-1]}").unionByName(rows)
-    sinks.write_version(latest_per_key(rows, key, _newest_order(), keep), table, batch_id)
+    order = _newest_order()
+    if not versions:
+        sinks.write_version(latest_per_key(rows, key, order, keep), table, batch_id)
+        return
+    prev = sinks.read_table(spark, f"{table}/v={versions[-1]}").select(*keep)
+    ids, _ = broadcast_if_small(rows.select(F.col(key).alias("_id")).distinct(), limit)
+    same = prev[key].eqNullSafe(ids["_id"])
+    untouched = prev.join(ids, same, "left_anti")
+    touched = prev.join(ids, same, "left_semi").unionByName(rows)
+    merged = untouched.unionByName(latest_per_key(touched, key, order, keep))
+    sinks.write_version(merged, table, batch_id)
 
 
 def run_incremental(pages: DataFrame, ws: str, name: str, key: str, columns: list[str]) -> None:

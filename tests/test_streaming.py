@@ -80,3 +80,19 @@ def test_feed_stream_restart_after_new_files(spark, tmp_path, data_dir):
     assert 0 < n_first < out.count()
     assert spark_rows(job_feed.snapshot_rows(out)) == spark_rows(job_feed.snapshot_rows(batch))
     assert spark_rows(job_feed.rejects(out)) == spark_rows(job_feed.rejects(batch))
+
+
+def test_merge_newest_keeps_newer_rows_from_earlier_batches(spark, tmp_path):
+    from skillscope.streaming.qa_stream import merge_newest
+    from skillscope.sources import sinks
+    # Made-up items for the test: two batches, the second carrying an older version of id 1.
+    schema = "question_id long, last_activity_date long, score long, title string, _page_id long, _fetched_at long"
+    b0 = spark.createDataFrame([(1, 5, 0, "new", 1, 10), (2, None, 0, "only", 1, 10), (None, 1, 0, "x", 1, 10)], schema)
+    b1 = spark.createDataFrame([(1, 3, 9, "old", 2, 20), (3, 1, 0, "three", 2, 20), (None, 2, 0, "y", 2, 20)], schema)
+    table = str(tmp_path / "questions")
+    cols = ["question_id", "last_activity_date", "score", "title"]
+    merge_newest(spark, b0, table, "question_id", cols, 0)
+    merge_newest(spark, b1, table, "question_id", cols, 1)
+    merge_newest(spark, b1, table, "question_id", cols, 1)
+    got = sorted((r.question_id or 0, r.title) for r in sinks.read_table(spark, f"{table}/v=1").collect())
+    assert got == [(0, "y"), (1, "new"), (2, "only"), (3, "three")]
