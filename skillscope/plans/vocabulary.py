@@ -44,13 +44,11 @@ def extend_vocabulary(stored: DataFrame | None, top: DataFrame, run_ts: dt.datet
     if stored is None:
         return top.select("technology", F.lit(run_ts).alias("import_ts"), "count")
     stored = stored.select("technology", "import_ts", "count")
-    latest = stored.agg(F.max("import_ts").alias("_latest"))
+    latest = stored.select(F.max("import_ts")).scalar()  # a scalar subquery
+    stamp = (F.when(latest.isNull() | (F.lit(run_ts) > latest), F.lit(run_ts))
+             .otherwise(latest + F.expr("INTERVAL 1 MICROSECOND")))
     newcomers = (top.join(stored.select("technology"), "technology", "left_anti")
-                 .join(F.broadcast(latest), how="left")  # one-row aggregate
-                 .select("technology",
-                         F.when(F.col("_latest").isNull() | (F.lit(run_ts) > F.col("_latest")), F.lit(run_ts))
-                          .otherwise(F.col("_latest") + F.expr("INTERVAL 1 MICROSECOND")).alias("import_ts"),
-                         "count"))
+                 .select("technology", stamp.alias("import_ts"), "count"))
     return stored.unionByName(newcomers)
 
 
