@@ -63,3 +63,12 @@ def test_raw_tag_counts_are_shuffled_once(spark, landed):
 def test_newest_version_combines_before_the_shuffle(landed):
     p = plan(newest_versions(collect_items(landed.question_pages), "question_id", QUESTION_COLUMNS))
     assert "partial_max" in p
+
+
+def test_staging_prunes_fetch_day_folders_of_the_ingested_log(spark, landed, tmp_path):
+    from skillscope.plans import job_feed
+    ingested = job_feed.ingest_feed(spark, landed.job_feed_files, str(tmp_path / "feed_ingest"))
+    log = job_feed.snapshot_log(landed.job_postings, ingested)
+    df = job_staging.stage_jobs(log, landed.tech_vocabulary, RunParams())
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(outcome" in text and "fetch_day" in text.split("PartitionFilters:")[1]
