@@ -397,5 +397,5 @@ def schema_evolving_append_job(spark: SparkSession, base: str, params: RunParams
     items = items.withColumn("pull_date", utc_day(F.col(FETCHED_AT)))
     table = f"{new_workspace(spark, 'schema_evolving_append')}/raw_questions"
     landed = land_present_fields(spark, items, "pull_date", table)
-    order = [c for c in items.columns if c in landed.columns]
+    order = [c for c in items.columns if c in landed.columns and c not in (PAGE_ID, FETCHED_AT)]
     return landed.select(*order)
