@@ -96,3 +96,22 @@ def test_merge_newest_keeps_newer_rows_from_earlier_batches(spark, tmp_path):
     merge_newest(spark, b1, table, "question_id", cols, 1)
     got = sorted((r.question_id or 0, r.title) for r in sinks.read_table(spark, f"{table}/v=1").collect())
     assert got == [(0, "y"), (1, "new"), (2, "only"), (3, "three")]
+
+
+def test_tumbling_counts_restart_with_late_pages(spark, tmp_path, data_dir):
+    """Pages that land after a stop, however old their questions, still count after the restart."""
+    from skillscope.sources import sinks
+    base = f"{data_dir}/odd"
+    table = pq.read_table(f"{base}/question_pages.parquet").sort_by([("fetched_at", "descending")])
+    folder = tmp_path / "question_pages.parquet"
+    folder.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), folder / "part-00000.parquet")
+    ws = tmp_path / "ws"
+    out, cp = str(ws / "daily"), str(ws / "cp")
+    qa_stream.run_tumbling_counts(stream_landed(spark, str(tmp_path), "question_pages"), out, cp)
+    pq.write_table(table.slice(half), folder / "part-00001.parquet")
+    qa_stream.run_tumbling_counts(stream_landed(spark, str(tmp_path), "question_pages"), out, cp)
+    got = sinks.read_table(spark, sinks.latest_version(spark, out))
+    whole = qa_stream.daily_tag_questions(Landed(spark, base).question_pages)
+    assert spark_rows(got) == spark_rows(whole)
