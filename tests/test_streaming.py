@@ -115,3 +115,24 @@ def test_tumbling_counts_restart_with_late_pages(spark, tmp_path, data_dir):
     got = sinks.read_table(spark, sinks.latest_version(spark, out))
     whole = qa_stream.daily_tag_questions(Landed(spark, base).question_pages)
     assert spark_rows(got) == spark_rows(whole)
+
+
+def test_incremental_ingest_restart_with_older_versions_late(spark, tmp_path, data_dir):
+    """Newer versions first, older ones after a restart: the newer versions stay."""
+    base = f"{data_dir}/odd"
+    for name in ("question_pages", "answer_pages"):
+        table = pq.read_table(f"{base}/{name}.parquet").sort_by([("fetched_at", "descending")])
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        pq.write_table(table.slice(0, table.num_rows // 2), folder / "part-00000.parquet")
+    ws = str(tmp_path / "ws")
+    qa_stream.incremental_ingest(spark, str(tmp_path), ws)
+    for name in ("question_pages", "answer_pages"):
+        table = pq.read_table(f"{base}/{name}.parquet").sort_by([("fetched_at", "descending")])
+        pq.write_table(table.slice(table.num_rows // 2), tmp_path / f"{name}.parquet" / "part-00001.parquet")
+    got = qa_stream.incremental_ingest(spark, str(tmp_path), ws)
+    landed = Landed(spark, base)
+    assert spark_rows(got) == spark_rows(newest_versions(collect_items(landed.question_pages), "question_id",
+                                                         QUESTION_COLUMNS))
+    assert spark_rows(qa_stream.current(spark, f"{ws}/answers", ANSWER_COLUMNS)) == spark_rows(
+        newest_versions(collect_items(landed.answer_pages), "answer_id", ANSWER_COLUMNS))
