@@ -202,3 +202,12 @@ def test_parse_array_literal(spark):
     from skillscope.functions.tags import parse_array_literal
     df = spark.createDataFrame([("{python,pandas}",), ("{}",), ("{c#}",)], "t string")
     assert [r[0] for r in df.select(parse_array_literal(F.col("t"))).collect()] == [["python", "pandas"], [""], ["c#"]]
+
+
+def test_pivot_keywords_fail_instead_of_dropping(spark):
+    import pytest
+    from skillscope.plans.trends import pivot_keywords
+    df = spark.createDataFrame([("a",), ("b",)], "k string")
+    assert pivot_keywords(df, 2) == ["a", "b"]
+    with pytest.raises(ValueError):
+        pivot_keywords(df, 1)
