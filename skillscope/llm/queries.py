@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skillscope.llm import (piece_encoding, simhash, spot_signatures, vector_search)
+from skillscope.llm import (license_scan, personal_data, piece_encoding, secret_scan, simhash, source_mix, spot_signatures,
+                            toxicity, vector_search)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,6 +20,15 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document. One labelled document in five is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, and how it holds against an edit and against other text."""
     rows = spot_signatures.edited_likeness(_table(spark, sf_dir, "documents"))
@@ -26,12 +36,62 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    rows = license_scan.scanned(docs, license_scan.rarity_order(docs))
+    phrases, notices = (F.transform(c, lambda x: x["label"]) for c in ("phrase_places", "notice_places"))
+    likeness = F.array_max(F.transform("notice_places", lambda x: x["likeness"]))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return rows.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.get("phrase_places", F.lit(0))["start"].cast("long").alias("first_word"),
+        F.get("phrase_places", F.size("phrase_places") - 1)["start"].cast("long").alias("last_word"),
+        joined(phrases).alias("base_labels"), joined(F.concat(phrases, notices)).alias("labels"),
+        F.coalesce(likeness, F.when(F.size("phrase_places") > 0, 0.5), F.lit(0.0)).alias("score"))
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose SimHash over 3-word shingles differs in two bits at most."""
     groups = simhash.near_groups(_table(spark, sf_dir, "documents"), words_per_shingle=3, most=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _span_text(spans) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    return [count(kind).alias(f"n_{kind}") for kind in kinds]
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document: known formats, and strings that look random."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    rows = secret_scan.with_secrets(docs, secret_scan.fit(secret_scan.labelled_tokens(docs)))
+    return rows.select("doc_id", *_counts(F.col("known_secrets"), secret_scan.KINDS[:3]),
+                       F.sha2(_span_text("known_secrets"), 256).alias("base_sha256"), _span_text("secrets").alias("spans"))
+
+
+def source_mix_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    rows = source_mix.taken_words(*source_mix.mixed_blocks(_table(spark, sf_dir, "documents")))
+    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + (u["to_word"] - u["from_word"]) * u["times"])
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data of every document: plain formats, and what the random field adds."""
+    found = personal_data.find(F.col("text"), personal_data.trained_weights())
+    rows = (_table(spark, sf_dir, "documents").select("doc_id", found.alias("all"))
+            .withColumn("plain", F.filter("all", lambda s: s["plain"])))
+    return rows.select("doc_id", *_counts(F.col("plain"), personal_data.KINDS),
+                       F.sha2(_span_text("plain"), 256).alias("base_sha256"), _span_text("all").alias("spans"))
+
+
 def piece_ids(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = piece_encoding.read_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
