@@ -12,8 +12,3 @@ def unpivot_pairs(df: DataFrame, keep: Sequence[str], pairs: Sequence[tuple[str,
     """One row per (key column, value column) pair whose key is not NULL."""
     items = F.array(*[F.struct(F.col(k).alias(key), F.col(v).alias(value)) for k, v in pairs])
     return (df.select(*keep, F.inline(F.filter(items, lambda s: s[key].isNotNull()))))
-
-
-def pivot_series(df: DataFrame, index: str, key: str, value: str, keys: Sequence[str]) -> DataFrame:
-    """Wide table: one row per ``index``, one column per key, mean of repeats."""
-    return df.groupBy(index).pivot(key, list(keys)).agg(F.avg(value))

@@ -16,7 +16,7 @@ import threading
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import RunParams, new_workspace
@@ -36,20 +36,13 @@ ANSWER_COLUMNS = flat_names(schemas.ANSWER_ITEM)
 
 # ------------------------------------------------------------ collection
 
-def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str,
-               observation: Observation | None = None) -> DataFrame:
-    """Append the items of pages not landed before to ``raw_table``; returns the raw table.
-
-    With an ``observation``, the number of appended rows is observed
-    during the write itself.
-    """
+def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str) -> DataFrame:
+    """Append the items of pages not landed before to ``raw_table``; returns the raw table."""
     items = collect_items(pages)
     existed = sinks.committed(spark, raw_table)
     if existed:
         landed_pages = sinks.read_table(spark, raw_table, merge_schema=True).select(PAGE_ID).distinct()
         items = items.join(landed_pages, PAGE_ID, "left_anti")
-    if observation is not None:
-        items = items.observe(observation, F.count(F.lit(1)).alias("rows"))
     sinks.append(items, raw_table)
     # A table made by this one write has one schema; earlier appends may differ.
     return sinks.read_table(spark, raw_table, merge_schema=existed)
@@ -87,10 +80,13 @@ def off_topic(questions: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
     NULL tags are never off-topic; an empty list always is; with no terms,
     nothing is.
     """
-    t = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != ""))
-    if row_count_at_most(t, 0) is not None:
+    t = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+    count = row_count_at_most(t, limit)
+    if count == 0:
         return questions.select("question_id").limit(0)
     texts = questions.where(F.col("tags").isNotNull()).select("question_id", tag_text(F.col("tags")).alias("text"))
+    if count:  # few terms go to the questions, which then need no shuffle by their text
+        return texts.join(F.broadcast(t), F.col("text").contains(F.col("term")), "left_anti").select("question_id").distinct()
     matched = substring_matches(texts, "text", t, "term", limit).select("text").distinct()
     return texts.join(matched, "text", "left_anti").select("question_id").distinct()
 
@@ -185,15 +181,10 @@ class QaRefresh:
             sinks.append(self.spark.createDataFrame(rows, "step string, metric string, value bigint"),
                          f"{self.ws}/audit")
 
-    def _audit(self, step: str, *observations: Observation) -> None:
-        """Append the metrics observed during a step's writes to the audit table."""
-        self._record(step, {k: v for o in observations for k, v in o.get.items()})
-
-    def _write_counted(self, df: DataFrame, table: str, version: int, name: str) -> tuple[str, int]:
-        """Write a table version, counting its rows during the write."""
-        obs = Observation(name)
-        path = sinks.write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, version)
-        return path, int(obs.get["rows"])
+    def _store(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as the newest version of a table and read it back."""
+        path = sinks.write_version(df, f"{self.ws}/{table}")
+        return sinks.read_table(self.spark, path, schema=df.schema)
 
     def terms(self) -> DataFrame:
         """Ranked terms of the run, cached: a small dimension read by most steps."""
@@ -205,9 +196,10 @@ class QaRefresh:
         return v() if callable(v) else v
 
     def _land(self, step: str, pages: DataFrame, table: str) -> DataFrame:
-        obs = Observation(step)
-        raw = land_pages(self.spark, pages, f"{self.ws}/{table}", obs)
-        self._audit(step, obs)
+        path = f"{self.ws}/{table}"
+        before = sinks.read_table(self.spark, path).count() if sinks.committed(self.spark, path) else 0
+        raw = land_pages(self.spark, pages, path)
+        self._record(step, {"rows": raw.count() - before})
         return raw
 
     def raw_questions(self) -> DataFrame:
@@ -217,56 +209,50 @@ class QaRefresh:
         return self._once("raw_a", lambda: self._land("collect_answers", self.landed.answer_pages, "raw_answers"))
 
     def dedup_questions(self) -> DataFrame:
-        def build():
-            raw = self.raw_questions()
-            path = sinks.write_version(newest_versions(raw, "question_id", QUESTION_COLUMNS), f"{self.ws}/questions", 0)
-            return sinks.read_table(self.spark, path)
-        return self._once("dedup_q", build)
+        return self._once("dedup_q", lambda: self._store(
+            newest_versions(self.raw_questions(), "question_id", QUESTION_COLUMNS), "questions"))
 
     def dedup_answers(self) -> DataFrame:
         def build():
-            raw = self.raw_answers()
-            path, self._n_answers = self._write_counted(newest_versions(raw, "answer_id", ANSWER_COLUMNS),
-                                                        f"{self.ws}/answers", 0, "dedup_answers")
-            self._record("dedup_answers", {"answers": self._n_answers})
-            return sinks.read_table(self.spark, path)
+            answers = self._store(newest_versions(self.raw_answers(), "answer_id", ANSWER_COLUMNS), "answers")
+            self._record("dedup_answers", {"answers": answers.count()})
+            return answers
         return self._once("dedup_a", build)
 
     def missing_parents(self) -> DataFrame:
-        return self._once("missing", lambda: missing_parents(self.raw_questions(), self.raw_answers()))
+        return self._once("missing", lambda: self._store(
+            missing_parents(self.raw_questions(), self.raw_answers()), "missing_parents"))
 
     def backfill(self) -> DataFrame:
+        """The newest questions and, beside them, the missing parents that the archive has."""
         def build():
             # Answers are not needed here, but their de-duplication can run meanwhile.
             run_concurrently(self.dedup_questions, self.dedup_answers)
-            wanted, found = Observation("missing"), Observation("found")
-            missing = self.missing_parents().observe(wanted, F.count(F.lit(1)).alias("missing_ids"))
-            fetched = archive_parents(self.landed.question_archive, missing).observe(
-                found, F.count(F.lit(1)).alias("backfilled_ids"))
+            missing = self.missing_parents()
+            fetched = self._store(archive_parents(self.landed.question_archive, missing), "backfilled_questions")
             questions = self.dedup_questions().unionByName(fetched)
-            path, self._n_questions = self._write_counted(questions, f"{self.ws}/questions", 1, "backfill")
-            m, f = wanted.get["missing_ids"], found.get["backfilled_ids"]
+            m, f = missing.count(), fetched.count()
             self._record("backfill_parents", {"missing_ids": m, "backfilled_ids": f, "still_missing": m - f,
-                                              "questions": self._n_questions})
+                                              "questions": questions.count()})
             self.flush_audit()
-            return sinks.read_table(self.spark, path)
+            return questions
         return self._once("backfill", build)
 
     def off_topic(self) -> DataFrame:
-        return self._once("off", lambda: off_topic(self.backfill(), self.terms(), self.p.match_terms))
+        return self._once("off", lambda: self._store(
+            off_topic(self.backfill(), self.terms(), self.p.match_terms), "off_topic"))
 
     def pruned(self) -> tuple[DataFrame, DataFrame]:
         def build():
-            off = self.off_topic()
-            q, a = prune(self.backfill(), self.dedup_answers(), off)
-            (qp, kept_q), (ap, kept_a) = run_concurrently(
-                lambda: self._write_counted(q, f"{self.ws}/questions", 2, "kept_questions"),
-                lambda: self._write_counted(a, f"{self.ws}/answers", 1, "kept_answers"))
+            all_q, all_a = self.backfill(), self.dedup_answers()
+            q, a = prune(all_q, all_a, self.off_topic())
+            q, a = run_concurrently(lambda: self._store(q, "questions"), lambda: self._store(a, "answers"))
+            kept_q, kept_a = q.count(), a.count()
             self._record("cascade_prune", {"kept_questions": kept_q, "kept_answers": kept_a,
-                                           "removed_questions": self._n_questions - kept_q,
-                                           "removed_answers": self._n_answers - kept_a})
+                                           "removed_questions": all_q.count() - kept_q,
+                                           "removed_answers": all_a.count() - kept_a})
             self.flush_audit()
-            return sinks.read_table(self.spark, qp), sinks.read_table(self.spark, ap)
+            return q, a
         return self._once("pruned", build)
 
     def questions(self) -> DataFrame:

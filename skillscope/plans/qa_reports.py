@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..config import RunParams, new_workspace
 from ..functions.dates import epoch_day
 from ..functions.tags import tag_text
+from ..operators.joins import row_count_at_most
 from ..operators.matching import substring_matches
 from ..sources.landed import Landed
 from .qa import QaRefresh
@@ -33,10 +34,13 @@ def answers_with_tags(answers: DataFrame, questions: DataFrame) -> DataFrame:
 def term_matches(questions: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
     """(term, question_id) for every term that is a literal substring of the question's tag text.
 
-    Distinct tag texts are matched once, then joined back to the questions.
+    Few terms are broadcast to the questions. More are matched once for each distinct tag text.
     """
     texts = questions.where(F.col("tags").isNotNull()).select("question_id", tag_text(F.col("tags")).alias("text"))
-    matched = substring_matches(texts, "text", terms.select("term"), "term", limit)
+    t = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+    if row_count_at_most(t, limit) is not None:
+        return texts.join(F.broadcast(t), F.col("text").contains(F.col("term"))).select("term", "question_id")
+    matched = substring_matches(texts, "text", t, "term", limit)
     return texts.join(matched, "text", "inner").select("term", "question_id")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import RunParams, day_epoch, new_workspace
-from ..functions.dates import epoch_day
+from ..functions.dates import day_spine, epoch_day
 from ..functions.tags import UNMATCHED_LABEL, java_override
 from ..operators.indexing import index_to_peak
 from ..operators.joins import broadcast_if_small, semi_join_in
@@ -84,7 +84,7 @@ def stage_qa(refresh: QaRefresh, ws: str, with_index: bool = True) -> tuple[Data
     tags_path, index_path = f"{ws}/stackex_staged_tags", f"{ws}/stackex_staged_index"
     staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.match_terms)
     sinks.replace(staged.repartition("date_stackex"), tags_path, ["date_stackex"])
-    staged = sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
+    staged = sinks.read_table(refresh.spark, tags_path, schema=staged.schema).select(*STAGED_TAG_COLUMNS)
     if not with_index:
         return staged, None
     sinks.replace(stage_qa_index(staged, refresh.terms(), p.broadcast_rows), index_path)
@@ -92,10 +92,16 @@ def stage_qa(refresh: QaRefresh, ws: str, with_index: bool = True) -> tuple[Data
 
 
 def rebuild_days(refresh: QaRefresh, tags_path: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Recompute the staged raw-tag rows of days [first, last] and replace only those days."""
+    """Recompute the staged raw-tag rows of days [first, last] and replace only those days.
+
+    A chosen day that has no rows any more gets one row of size 0 in place of its old ones,
+    which readers leave out.
+    """
     redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.match_terms)
-    sinks.overwrite_partitions(redo.repartition("date_stackex"), tags_path, ["date_stackex"])
-    return sinks.read_table(refresh.spark, tags_path).select(*STAGED_TAG_COLUMNS)
+    days = refresh.spark.range(1).select(F.explode(day_spine(F.lit(first), F.lit(last))).alias("date_stackex"))
+    emptied = days.join(redo.select("date_stackex").distinct(), "date_stackex", "left_anti").withColumn("size", F.lit(0).cast("long"))
+    sinks.overwrite_partitions(redo.unionByName(emptied, allowMissingColumns=True).repartition("date_stackex"), tags_path, ["date_stackex"])
+    return sinks.read_table(refresh.spark, tags_path, schema=redo.schema).where("size > 0").select(*STAGED_TAG_COLUMNS)
 
 
 # ----------------------------------------------------------------- jobs

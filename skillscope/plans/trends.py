@@ -10,7 +10,7 @@ from ..config import RunParams, new_workspace
 from ..functions.dates import day_spine
 from ..operators.indexing import index_to_peak
 from ..operators.joins import semi_join_in
-from ..operators.reshape import pivot_series, unpivot_pairs
+from ..operators.reshape import unpivot_pairs
 from ..sources import sinks
 from ..sources.landed import Landed
 from .vocabulary import ranked_terms
@@ -103,38 +103,18 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     else:
         loaded = spark.createDataFrame([], "day date")
     days = days_to_load(loaded, params.end, params.backlog_days)
-    sinks.append(hourly_scores(responses, terms, days, params), table, ["day"])
-    return sinks.read_table(spark, table).select("date", "technology", "value")
+    scores = hourly_scores(responses, terms, days, params)
+    sinks.append(scores, table, ["day"])
+    return sinks.read_table(spark, table, schema=scores.schema).select("date", "technology", "value")
 
 
-def pivot_keywords(keywords: DataFrame, limit: int) -> list[str]:
-    """The pivot columns, in order; fails rather than drop keywords past ``limit``."""
-    values = [r[0] for r in keywords.limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} keywords to pivot; report them in long form instead")
-    return values
+def trend_matrix(series: DataFrame) -> DataFrame:
+    """One row per date with all its scores: a map from technology to value, the mean of repeats.
 
-
-def matrix_column_names(keywords: list[str]) -> list[str]:
-    """Column names for keywords: '.' becomes '_', and names equal but for case get a numeric suffix."""
-    seen: dict[str, int] = {}
-    out = []
-    for k in keywords:
-        name = k.replace(".", "_")
-        n = seen.get(name.lower(), 0)
-        seen[name.lower()] = n + 1
-        out.append(name if n == 0 else f"{name}_{n + 1}")
-    return out
-
-
-def trend_matrix(series: DataFrame, keywords: list[str]) -> DataFrame:
-    """Date x keyword matrix of a long series, mean of repeats; keyword columns in the given order.
-
-    Pivot columns are renamed by position (see :func:`matrix_column_names`),
-    so keywords that differ only in case stay separate columns.
+    A map holds any number of technologies, and keeps names apart that differ only in case.
     """
-    wide = pivot_series(series, "date", "technology", "value", keywords)
-    return wide.toDF("date", *matrix_column_names(keywords))
+    means = series.where("technology is not null").groupBy("date", "technology").agg(F.avg("value").alias("value"))
+    return means.groupBy("date").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("technology", "value")))).alias("scores"))
 
 
 def recent_hourly_scores(responses: DataFrame, terms: DataFrame, params: RunParams, days: int) -> DataFrame:
@@ -197,31 +177,17 @@ def trends_hourly_history_job(spark: SparkSession, base: str, params: RunParams
 
 
 def trend_matrix_report_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    """All-time single-keyword interest of the stored technologies as a month x technology matrix.
-
-    The keyword list is the vocabulary (a small dimension), read once to
-    fix the pivot columns.
-    """
+    """All-time single-keyword interest of the stored technologies, all of a month in one row."""
     p = params or RunParams()
     landed = Landed(spark, base)
-    v = landed.tech_vocabulary.where(F.col("technology").isNotNull() & (F.col("technology") != ""))
-    ordered = v.orderBy("import_ts", F.desc("count"), "technology").select("technology")
-    keywords = pivot_keywords(ordered, p.broadcast_rows)
-    return trend_matrix(trends_single(landed.trend_responses, landed.tech_vocabulary, p.region,
-                                      p.broadcast_rows), keywords)
+    return trend_matrix(trends_single(landed.trend_responses, landed.tech_vocabulary, p.region, p.broadcast_rows))
 
 
 RECENT_DAYS = 5
 
 
 def trend_recent_matrix_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    """Hour x term matrix of the hourly interest in the region over the five days before ``as_of``.
-
-    Columns follow the terms' rank; the term list is the ranked
-    vocabulary (a small dimension), read once to fix the pivot columns.
-    """
+    """Hourly interest in the region over the five days before ``as_of``, all terms of an hour in one row."""
     p = params or RunParams()
     landed = Landed(spark, base)
-    terms = ranked_terms(landed.tech_vocabulary)
-    keywords = pivot_keywords(terms.orderBy("rank").select("term"), p.broadcast_rows)
-    return trend_matrix(recent_hourly_scores(landed.trend_responses, terms, p, RECENT_DAYS), keywords)
+    return trend_matrix(recent_hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), p, RECENT_DAYS))

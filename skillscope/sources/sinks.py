@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -104,8 +105,12 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
     return True
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | None = None) -> DataFrame:
+    """A stored table. With its declared ``schema`` a partitioned table without rows, which has
+    no file to take a schema from, reads as an empty one."""
     reader = spark.read
-    if merge_schema:
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.parquet(path)

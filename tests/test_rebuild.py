@@ -33,3 +33,16 @@ def test_only_chosen_days_change(spark, tmp_path):
     redone = {tuple(r) for r in daily_raw_tag_counts(after, terms, D(2024, 3, 2), D(2024, 3, 3), 100).collect()}
     assert {r for r in got if r[2] in chosen} == redone
     assert {r[0] for r in got if r[2] in chosen} == {"sql"}
+
+
+def test_a_chosen_day_left_without_questions_is_cleared(spark, tmp_path):
+    p = RunParams(start=D(2024, 3, 1), as_of=D(2024, 3, 6))
+    terms = spark.createDataFrame([("python", 1)], "term string, rank int")
+    schema = "question_id long, tags array<string>, creation_date long"
+    questions = spark.createDataFrame([(i, ["python"], day(D(2024, 3, 1 + i)) + 60) for i in range(5)], schema)
+    table = str(tmp_path / "staged_tags")
+    sinks.replace(daily_raw_tag_counts(questions, terms, p.start, p.end, 100), table, ["date_stackex"])
+    left = questions.where("question_id <> 1")
+    refresh = SimpleNamespace(spark=spark, p=p, questions=lambda: left, terms=lambda: terms)
+    got = rebuild_days(refresh, table, D(2024, 3, 2), D(2024, 3, 3)).collect()
+    assert sorted(r.date_stackex for r in got) == [D(2024, 3, d) for d in (1, 3, 4, 5)]

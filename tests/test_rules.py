@@ -179,9 +179,9 @@ def test_trend_matrix_keeps_case_variants_apart(spark):
     df = spark.createDataFrame([("m1", "React", 1.0), ("m1", "react", 3.0), ("m1", "Node.js", 2.0),
                                 ("m1", "Node.js", 4.0), ("m2", "React", 5.0)],
                                "date string, technology string, value double")
-    out = trend_matrix(df, ["React", "react", "Node.js", "Go"])
-    assert out.columns == ["date", "React", "react_2", "Node_js", "Go"]
-    assert sorted(tuple(r) for r in out.collect()) == [("m1", 1.0, 3.0, 3.0, None), ("m2", 5.0, None, None, None)]
+    df = df.union(spark.createDataFrame([("m1", "react_2", 7.0)], df.schema))
+    assert {r.date: r.scores for r in trend_matrix(df).collect()} == {
+        "m1": {"React": 1.0, "react": 3.0, "react_2": 7.0, "Node.js": 3.0}, "m2": {"React": 5.0}}
 
 
 def test_rank_all_is_a_total_numbering_across_partitions(spark, tmp_path):
@@ -204,10 +204,8 @@ def test_parse_array_literal(spark):
     assert [r[0] for r in df.select(parse_array_literal(F.col("t"))).collect()] == [["python", "pandas"], [""], ["c#"]]
 
 
-def test_pivot_keywords_fail_instead_of_dropping(spark):
-    import pytest
-    from skillscope.plans.trends import pivot_keywords
-    df = spark.createDataFrame([("a",), ("b",)], "k string")
-    assert pivot_keywords(df, 2) == ["a", "b"]
-    with pytest.raises(ValueError):
-        pivot_keywords(df, 1)
+def test_salary_text_with_a_line_break_is_no_number_and_large_bounds_have_a_mean(spark):
+    from skillscope.functions.salary import range_midpoint, salary_bounds
+    df = spark.createDataFrame([("80 - 100\n",), ("9000000000000000000 - 9000000000000000000",)], "t string")
+    lower, upper = salary_bounds(F.col("t"))
+    assert [tuple(r) for r in df.select(upper, range_midpoint(lower, upper)).collect()] == [(None, None), (9 * 10**18, 9e18)]
