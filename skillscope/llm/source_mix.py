@@ -83,7 +83,8 @@ def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sh
 
     shards = F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy(F.lit(1))) / words_per_shard))
     runs = (sources.withColumn("shards", shards).where("slots > 0")
-            .withColumn("run", F.explode(F.sequence(F.lit(0), F.expr("(slots - 1) div 4096")))).repartition("source", "run")
+            .withColumn("run", F.explode(F.sequence(F.lit(0), F.expr("(slots - 1) div 4096"))))
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "run")
             .withColumn("slot", F.explode(F.sequence(F.col("run") * 4096, F.least(F.col("run") * 4096 + 4095, F.col("slots") - 1)))))
     mix = runs.select(F.pmod(F.xxhash64("source", "slot", F.lit("shard")), F.col("shards")).alias("shard"), "slot", "source",
                       permuted(F.col("slot") % F.col("blocks"), F.col("source"), F.col("blocks")).alias("block"))
@@ -96,13 +97,14 @@ def taken_words(placed: DataFrame, mix: DataFrame) -> DataFrame:
     last = F.greatest(F.col("first_word"), F.col("first_word") + F.col("size") - 1)
     touched = placed.where("size > 0").withColumn("block", F.explode(F.sequence(
         F.floor(F.col("first_word") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))))
-    times = mix.groupBy("source", "block").agg(F.count("*").alias("times"))
+    # The mix comes out of one row a source, which Spark takes for a table small enough to broadcast.
+    times = mix.groupBy("source", "block").agg(F.count("*").alias("times")).hint("merge")
     start = F.col("d.block") * BLOCK_WORDS - F.col("first_word")
     piece = F.struct(F.greatest(F.lit(0).cast("long"), start).alias("from_word"), F.least(F.col("size"), start + BLOCK_WORDS).alias("to_word"), "times")
     hits = (touched.alias("d").join(times.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.block") == F.col("t.block")))
             .select("d.source", "first_word", piece.alias("piece")))
     # A document with words is the only one at its place in its source's stream.
-    uses = hits.groupBy("source", "first_word").agg(F.array_sort(F.collect_list("piece")).alias("uses"))
+    uses = hits.groupBy("source", "first_word").agg(F.array_sort(F.collect_list("piece")).alias("uses")).hint("merge")
     return (placed.alias("d").join(uses.alias("u"), F.col("d.source").eqNullSafe(F.col("u.source"))
                                    & (F.col("d.first_word") == F.col("u.first_word")) & (F.col("size") > 0), "left")
             .select("d.*", F.coalesce("uses", F.array().cast("array<struct<from_word:bigint,to_word:bigint,times:bigint>>")).alias("uses")))
@@ -116,7 +118,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     words are taken alike.
     """
     placed, mix = mixed_blocks(docs, **settings)
-    taken = taken_words(placed, mix).where("size(uses) > 0").groupBy("doc_id", "source", "size").agg(F.max("uses").alias("uses"))
+    taken = taken_words(placed, mix).where("size(uses) > 0").groupBy("doc_id", "source", "size").agg(F.max("uses").alias("uses")).hint("merge")
     counted = docs.select(*[F.col(c) for c in docs.columns],
                           F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"))
     copies = F.sequence(F.lit(1), F.array_max(F.transform("t.uses", lambda u: u["times"])).cast("int"))
