@@ -115,7 +115,7 @@ def in_id_order(docs: DataFrame) -> tuple[DataFrame, Window]:
                                                 .otherwise(F.array(here))))
               .withColumn("stretch", F.col("at.to")).withColumn("is_copy", F.col("at.is_copy")).drop("at"))
     order = Window.partitionBy("stretch").orderBy("is_copy", F.col("doc_id").desc_nulls_last(), "text")
-    return spread.repartition("stretch"), order
+    return spread, order
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
@@ -128,13 +128,15 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     """
     rows, order = in_id_order(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    paired = (rows.withColumn("fingerprint", fingerprint(F.col("text")))
-              .withColumn("next_text", F.lead("text").over(order))
-              .withColumn("next_fingerprint", F.lead("fingerprint").over(order))
+    # Texts are shuffled once, for the window; taking the next fingerprint from another window
+    # would shuffle them again, so it is worked out from the next text.
+    paired = (rows.withColumn("next_text", F.lead("text").over(order))
               .where("not is_copy")
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
                                              F.substring("next_text", F.lit(1), third))))
-    return (paired.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
+    return (paired.withColumn("fingerprint", fingerprint(F.col("text")))
+            .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
+            .withColumn("next_fingerprint", fingerprint(F.col("next_text")))
             .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
             .withColumn("near_next", likeness(F.col("fingerprint"), F.col("next_fingerprint")))
             .select("doc_id", "text", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))
