@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..config import RunParams, new_workspace
 from ..sources import sinks
@@ -70,6 +70,27 @@ def without_fetch_day(postings: DataFrame, day: dt.date) -> DataFrame:
     return postings.where(~((F.col("request_date") >= lo) & (F.col("request_date") < hi)))
 
 
+def published_on(pub_date: str) -> Column:
+    """Whether a log row's publication date is exactly this text (``dd.MM.yyyy``); never NULL."""
+    return F.col("pub_date").eqNullSafe(F.lit(pub_date))
+
+
+def job_salary_history(postings: DataFrame) -> DataFrame:
+    """One row per job and period of unchanged salary bounds, with its first and last fetch.
+
+    A job's technologies and fetches landed twice are one sighting. A job missing from some
+    fetches stays in its period; a return to an earlier salary starts a new one.
+    """
+    bounds = ["salary_lower_bound", "salary_upper_bound"]
+    sightings = postings.select("job_id", "request_date", *bounds).distinct()
+    in_order = Window.partitionBy("job_id").orderBy("request_date", *bounds)
+    salary = F.struct(*bounds)  # never NULL itself, so the first sighting differs from the NULL before it
+    starts = (~salary.eqNullSafe(F.lag(salary).over(in_order))).cast("int")
+    periods = sightings.withColumn("starts", starts).withColumn("period", F.sum("starts").over(in_order).cast("int"))
+    return periods.groupBy("job_id", "period", *bounds).agg(
+        F.min("request_date").alias("first_seen"), F.max("request_date").alias("last_seen"), F.count(F.lit(1)).alias("fetches"))
+
+
 # ----------------------------------------------------------------- jobs
 
 def job_quality_report_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -93,3 +114,18 @@ def delete_fetch_day_job(spark: SparkSession, base: str, params: RunParams | Non
     table = f"{new_workspace(spark, 'delete_fetch_day')}/job_snapshot_log"
     path = sinks.write_version(without_fetch_day(Landed(spark, base).job_postings, day), table)
     return sinks.read_table(spark, path)
+
+
+PUBLICATION_DAY = "03.04.2024"
+
+
+def delete_publication_day_job(spark: SparkSession, base: str, params: RunParams | None = None,
+                               pub_date: str = PUBLICATION_DAY) -> DataFrame:
+    """Rewrite the snapshot log without the jobs published on one day; the removed rows stay in a table of their own."""
+    ws, log = new_workspace(spark, "delete_publication_day"), Landed(spark, base).job_postings
+    sinks.append(log.where(published_on(pub_date)), f"{ws}/removed_snapshots")
+    return sinks.read_table(spark, sinks.write_version(log.where(~published_on(pub_date)), f"{ws}/job_snapshot_log"))
+
+
+def job_salary_history_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    return job_salary_history(Landed(spark, base).job_postings)

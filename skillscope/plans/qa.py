@@ -13,19 +13,19 @@ Tables written under a workspace ``ws``:
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import RunParams, new_workspace
+from ..functions.dates import utc_day
 from ..functions.tags import tag_text
 from ..operators.dedup import desc_nulls_lowest, latest_per_key
 from ..operators.joins import broadcast_if_small, row_count_at_most
 from ..operators.matching import substring_matches
 from ..sources import sinks
-from ..sources.landed import Landed
+from ..sources.landed import Landed, read_with_new_fields
 from ..sources.qa_pages import FETCHED_AT, PAGE_ID, collect_items, flat_columns, flat_names
 from .concurrent import run_concurrently
 from .vocabulary import ranked_terms
@@ -349,39 +349,43 @@ def select_by_tracked_tag_job(spark: SparkSession, base: str, params: RunParams
 
 # ------------------------------------------------------- schema evolution
 
-def land_present_fields(spark: SparkSession, items: DataFrame, batch: str, table: str) -> DataFrame:
-    """Append item rows batch by batch, each batch carrying only the fields it has values for.
+PULL_DATE = "pull_date"
 
-    This is how API responses land: a field no item of a batch carries is
-    absent from that batch. The items are staged once, partitioned by
-    batch; batches with the same fields are then appended together from
-    their partitions only, and the table is read with
-    schema merging, so rows of batches without a field read NULL there.
-    The presence check is one aggregation with a row per batch.
+
+def land_all_fields(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
+    """Append the items of landed pages with all their fields; returns the whole table.
+
+    A field that earlier loads did not have becomes a new column, NULL in their rows.
     """
-    staging = f"{table}_staging/{uuid.uuid4().hex}"
-    sinks.replace(items, staging, [batch])
-    staged = sinks.read_table(spark, staging)
-    fields = [c for c in items.columns if c != batch]
-    presence = staged.groupBy(batch).agg(*[F.count(c).alias(c) for c in fields])
-    groups: dict[tuple[str, ...], list] = {}
-    for row in presence.collect():
-        present = tuple(c for c in fields if row[c] > 0)
-        groups.setdefault(present, []).append(row[batch])
-
-    # Appends to one table run one after another: concurrent jobs writing
-    # the same folder would share its temporary commit area.
-    for present, batches in groups.items():
-        sinks.append(staged.where(F.col(batch).isin(batches)).select(batch, *present), table)
+    items = collect_items(pages).withColumn(PULL_DATE, utc_day(F.col(FETCHED_AT))).drop(PAGE_ID, FETCHED_AT)
+    sinks.append(items, table)
     return sinks.read_table(spark, table, merge_schema=True)
 
 
+def field_growth(raw: DataFrame, object_type: str) -> DataFrame:
+    """One row per field with values: the first pull day that carried it, and how many rows have it."""
+    def facts(name: str):
+        value = F.col(f"`{name}`")
+        return F.struct(F.lit(object_type).alias("object_type"), F.lit(name).alias("field"),
+                        F.min(F.when(value.isNotNull(), F.col(PULL_DATE))).alias("added_on"), F.count(value).alias("rows"))
+
+    found = raw.agg(F.array(*[facts(c) for c in raw.columns if c != PULL_DATE]).alias("facts"))
+    return found.select(F.inline("facts")).where("rows > 0")
+
+
+def _land_both(spark: SparkSession, base: str, job: str) -> dict[str, DataFrame]:
+    ws = new_workspace(spark, job)
+    return {kind: land_all_fields(spark, read_with_new_fields(spark, base, pages), f"{ws}/raw_{kind}")
+            for kind, pages in (("questions", "question_pages"), ("answers", "answer_pages"))}
+
+
+def new_item_fields_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """When each column of the raw questions and answers came, and how filled it is."""
+    raw = _land_both(spark, base, "new_item_fields")
+    return field_growth(raw["questions"], "questions").unionByName(field_growth(raw["answers"], "answers"))
+
+
 def schema_evolving_append_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    """Land question items per pull day with only the fields each day carries."""
-    from ..functions.dates import utc_day
-    items = collect_items(Landed(spark, base).question_pages)
-    items = items.withColumn("pull_date", utc_day(F.col(FETCHED_AT)))
-    table = f"{new_workspace(spark, 'schema_evolving_append')}/raw_questions"
-    landed = land_present_fields(spark, items, "pull_date", table)
-    order = [c for c in items.columns if c in landed.columns and c not in (PAGE_ID, FETCHED_AT)]
-    return landed.select(*order)
+    """All landed question and answer items with every field that either has."""
+    questions, answers = (raw.withColumn("object_type", F.lit(kind)) for kind, raw in _land_both(spark, base, "schema_evolving_append").items())
+    return questions.unionByName(answers, allowMissingColumns=True)

@@ -108,6 +108,23 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     return sinks.read_table(spark, table, schema=scores.schema).select("date", "technology", "value")
 
 
+def extend_pairwise_history(spark: SparkSession, responses: DataFrame, table: str, region: str) -> DataFrame:
+    """Append to the history at ``table`` the hourly scores of all days it lacks; returns the whole history.
+
+    ``responses`` are hourly answers for keyword pairs. Of a day that several loader runs
+    landed, only the first run counts. A keyword's score is the rounded mean over its pairs,
+    so scores compare across keywords.
+    """
+    rows = responses.where(F.col("geo") == region).withColumn("day", F.to_date("date"))
+    if sinks.committed(spark, table):
+        rows = rows.join(sinks.read_table(spark, table).select("day").distinct(), "day", "left_anti")
+    first = rows.groupBy("day").agg(F.min("run_at").alias("run_at"))
+    long = unpivot_pairs(rows.join(first, ["day", "run_at"], "left_semi"), ["date"], [("kw1", "value1"), ("kw2", "value2")], "technology", "value")
+    scores = rounded_mean_scores(long).select("date", "technology", "value", F.to_date("date").alias("day"))
+    sinks.append(scores, table, ["day"])
+    return sinks.read_table(spark, table, schema=scores.schema).select("date", "technology", "value")
+
+
 def trend_matrix(series: DataFrame) -> DataFrame:
     """One row per date with all its scores: a map from technology to value, the mean of repeats.
 
@@ -191,3 +208,9 @@ def trend_recent_matrix_job(spark: SparkSession, base: str, params: RunParams |
     p = params or RunParams()
     landed = Landed(spark, base)
     return trend_matrix(recent_hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), p, RECENT_DAYS))
+
+
+def pairwise_hourly_history_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    p = params or RunParams()
+    table = f"{new_workspace(spark, 'pairwise_hourly_history')}/gt_pairwise_history"
+    return extend_pairwise_history(spark, Landed(spark, base).trend_pair_responses, table, p.region)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from types import SimpleNamespace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..config import RunParams, new_workspace
 from ..operators.fill import forward_fill, forward_fill_global
 from ..sources import sinks
 from ..sources.landed import Landed
 from .concurrent import run_concurrently
-from .job_staging import stage_jobs
+from .job_staging import stage_jobs, tracked_postings
 from .qa import QaRefresh
 from .qa_staging import stage_qa
-from .trends import stage_trends
+from .trends import extend_pairwise_history, stage_trends
 
 WAREHOUSE_COLUMNS = ["date", "tag", "gg_trend_value", "indexed_google_trends", "count_swissdevjobs",
                      "indexed_swissdevjobs", "salary_avg", "count_stackex", "indexed_stackex", "avg_indexed"]
@@ -122,3 +124,46 @@ def popularity_index(spark: SparkSession, landed: Landed, ws: str, params: RunPa
 def popularity_index_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     p = params or RunParams()
     return popularity_index(spark, Landed(spark, base), new_workspace(spark, "popularity_index"), p)
+
+
+def next_day_run_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    """Two daily runs on the same tables: the second takes in only what landed on the run's own day."""
+    p = params or RunParams()
+    ws, landed = new_workspace(spark, "next_day_run"), Landed(spark, base)
+
+    def part(fetched: Column) -> SimpleNamespace:
+        new = {n: getattr(landed, n).where(fetched) for n in ("job_feed_files", "question_pages", "answer_pages")}
+        whole = {n: getattr(landed, n) for n in ("job_postings", "tech_vocabulary", "question_archive", "trend_responses")}
+        return SimpleNamespace(**new, **whole)
+
+    popularity_index(spark, part(F.col("fetched_at") < F.lit(p.run_ts)), ws, p)
+    return popularity_index(spark, part(F.col("fetched_at") >= F.lit(p.run_ts)), ws, p)
+
+
+def technology_ranking(terms: DataFrame, qa_index: DataFrame, postings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every tracked term with its Q&A count, distinct jobs, mean salary and mean search score, and its rank by each.
+
+    ``postings`` are the tracked rows of the job log. A job counts once, and once per salary in
+    the mean. Equal figures share a rank; a term without search score has no search rank.
+    """
+    qa = qa_index.groupBy(F.col("tag_stackex").alias("term")).agg(F.sum("count_stackex").alias("qa_count"))
+    tracked = postings.withColumnRenamed("tag", "term")
+    jobs = tracked.select("term", "job_id").distinct().groupBy("term").agg(F.count("job_id").alias("jobs"))
+    salaries = tracked.select("term", "job_id", "salary_avg").distinct().groupBy("term").agg(F.avg("salary_avg").alias("salary_avg"))
+    search = history.groupBy(F.lower("technology").alias("term")).agg(F.avg("value").alias("search_score"))
+    rows = terms.select("term")
+    for figures in (qa, jobs, salaries, search):
+        rows = rows.join(figures, "term", "left")
+    rows = rows.select("term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("qa_count", "jobs")], "salary_avg", "search_score")
+    rank = lambda c: F.rank().over(Window.orderBy(F.desc_nulls_last(c)))  # over one row a term
+    return rows.select("*", rank("qa_count").alias("qa_rank"), rank("jobs").alias("demand_rank"),
+                       F.when(F.col("search_score").isNotNull(), rank("search_score")).alias("search_rank"))
+
+
+def technology_ranking_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
+    p = params or RunParams()
+    ws, landed = new_workspace(spark, "technology_ranking"), Landed(spark, base)
+    refresh = QaRefresh(spark, landed, ws, p)
+    history = extend_pairwise_history(spark, landed.trend_pair_responses, f"{ws}/gt_pairwise_history", p.region)
+    return technology_ranking(refresh.terms(), stage_qa(refresh, ws)[1],
+                              tracked_postings(landed.job_postings, landed.tech_vocabulary, p), history)

@@ -57,6 +57,10 @@ TREND_RESPONSES = _struct(
     ("kw1", S), ("kw2", S), ("date", T.TimestampNTZType()), ("value1", L), ("value2", L),
     ("is_partial", B),
 )
+TREND_PAIR_RESPONSES = _struct(
+    ("request_id", S), ("run_at", T.TimestampType()), ("geo", S), ("kw1", S), ("kw2", S),
+    ("date", T.TimestampNTZType()), ("value1", L), ("value2", L), ("is_partial", B),
+)
 
 # One <job> element of the XML feed: the id attribute and three child elements.
 JOB_ELEMENT = _struct(("_id", S), ("pubdate", S), ("salary", S), ("description", S))
@@ -70,4 +74,5 @@ LANDED = {
     "question_archive": QUESTION_ARCHIVE,
     "tech_vocabulary": TECH_VOCABULARY,
     "trend_responses": TREND_RESPONSES,
+    "trend_pair_responses": TREND_PAIR_RESPONSES,
 }

@@ -16,6 +16,11 @@ def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(base, name))
 
 
+def read_with_new_fields(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a landed table under the schema its files have together, so fields no schema declares are kept."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(base, name))
+
+
 class Landed:
     """The landed inputs of one lake folder, read lazily by name."""
 

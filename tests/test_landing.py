@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from skillscope.plans.qa import land_pages, land_present_fields
+from skillscope.plans.qa import land_pages
 from skillscope.sources.landed import Landed
 from skillscope.sources.qa_pages import collect_items
 
@@ -19,20 +19,19 @@ def test_pages_land_once(spark, data_dir, tmp_path):
     assert more == first
 
 
-def test_later_fields_become_columns(spark, tmp_path):
-    # Made-up items for the test.
-    rows = [(dt.date(2024, 3, 1), 1, None, "a"), (dt.date(2024, 3, 1), 2, None, "b"),
-            (dt.date(2024, 3, 2), 3, 50, "c"), (dt.date(2024, 3, 3), 4, None, None)]
-    items = spark.createDataFrame(rows, "pull_date date, question_id long, bounty_amount long, title string")
+def test_new_item_fields_become_columns(spark, tmp_path):
+    """Made-up pages; the second day's items have a field that no schema declares."""
+    from skillscope.plans.qa import field_growth, land_all_fields
+    def pages(day, items, fields):
+        kind = f"page_id long, fetched_at timestamp, items array<struct<question_id:long,{fields}>>"
+        return spark.createDataFrame([(1, day, items)], kind)
+    first, second = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 2, 12)
     table = str(tmp_path / "raw")
-    out = land_present_fields(spark, items, "pull_date", table)
-    assert set(out.columns) == {"pull_date", "question_id", "bounty_amount", "title"}
-    got = sorted((r.question_id, r.bounty_amount, r.title) for r in out.collect())
-    assert got == [(1, None, "a"), (2, None, "b"), (3, 50, "c"), (4, None, None)]
-    files = spark.read.parquet(table).inputFiles()
-    narrow = [f for f in files if "bounty_amount" not in spark.read.parquet(f).columns]
-    assert narrow, "batches without the field are stored without it"
-    assert out.where(F.col("bounty_amount").isNotNull()).count() == 1
+    land_all_fields(spark, pages(first, [(1, [], None), (2, None, (7,))], "tags:array<string>,owner:struct<user_id:long>"), table)
+    raw = land_all_fields(spark, pages(second, [(1, None, 5), (3, "x", None)], "badge:string,migrated_at:long"), table)
+    assert sorted((r.question_id, r.badge) for r in raw.where("badge is not null or question_id = 2").collect()) == [(2, None), (3, "x")]
+    found = sorted((r.field, r.added_on.day, r.rows) for r in field_growth(raw, "questions").collect())
+    assert found == [("badge", 2, 1), ("owner_user_id", 1, 1), ("question_id", 1, 4), ("tags", 1, 1)]
 
 
 def test_pages_from_json_round_trip(spark, data_dir):

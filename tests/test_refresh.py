@@ -45,3 +45,20 @@ def test_pages_landed_later_are_taken_in_and_a_third_run_changes_nothing(spark,
     assert first != whole
     assert run("daily") == whole
     assert run("daily") == whole
+
+
+def test_second_day_equals_one_run_over_all(spark, data_dir):
+    """The next day's run gives what a merge over the final log, vocabulary and all pages gives."""
+    from skillscope.config import new_workspace
+    from skillscope.plans.job_feed import ingest_feed, snapshot_log
+    from skillscope.plans.vocabulary import refresh_vocabulary
+    from skillscope.plans.warehouse import build_warehouse, next_day_run_job, stage_all
+    base, params = f"{data_dir}/sf0.001", RunParams()
+    landed, ws = Landed(spark, base), new_workspace(spark, "test")
+    early = landed.job_feed_files.where("fetched_at < timestamp '2024-05-31 00:00:00+00:00'")
+    for files in (early, landed.job_feed_files):
+        log = snapshot_log(landed.job_postings, ingest_feed(spark, files, f"{ws}/feed"))
+        vocabulary = refresh_vocabulary(spark, log, f"{ws}/terms", params, seed=landed.tech_vocabulary)
+    expected = build_warehouse(spark, stage_all(spark, landed, ws, params, postings=log, vocabulary=vocabulary), ws, "key")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(next_day_run_job(spark, base)) == rows(expected) != []
