@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class WordTable:
         ids = [x or [self.model.piece_to_id(MARK)] for x in self.model.encode(words)]
         self.row.update(zip(words, range(len(self.row), len(self.row) + len(words))))
         ends = self.start[-1] + np.cumsum([len(x) for x in ids])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
         self.start = np.concatenate([self.start, ends])
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +55,7 @@ class WordTable:
             self._clear()
             new = set(words)
         if new:
-            self._add(sorted(new))
+            self._add(list(new))
         rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
         sizes = self.start[rows + 1] - self.start[rows]
         before = np.cumsum(sizes) - sizes
@@ -101,25 +102,46 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+def _id_lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+
+
+def _decoded(found: Iterable[np.ndarray], table: WordTable) -> pa.Array:
+    return pa.array([table.model.decode(x.tolist()) if len(x) else "" for x in found], pa.string())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Ids of a text as ``array<int>``, equal to the library's own encoding without begin and
     end ids. Null and empty texts have no ids."""
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        found = list(encode_texts(texts.to_pylist(), _table(model)))
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        return _id_lists(list(encode_texts(texts.to_pylist(), _table(model))))
 
     return ids_of(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
-    """The text that the library decodes from ``array<int>`` ids; null or no ids give ''."""
+    """The text that the library decodes from ``array<int>`` ids; null or no ids give ''.
+    Nulls among the ids are skipped."""
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        decoder = _table(model).model
-        return pa.array([decoder.decode(x.as_py()) if x.is_valid and len(x) else "" for x in rows], pa.string())
+        return _decoded((x.values.drop_null().to_numpy() if x.is_valid else () for x in rows), _table(model))
 
     return text_of(ids)
+
+
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``struct<ids, decoded>`` as from ``encode`` and ``decode``.
+
+    Spark would encode every text a second time for a decoding chained to it.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        found = list(encode_texts(texts.to_pylist(), _table(model)))
+        return pa.StructArray.from_arrays([_id_lists(found), _decoded(found, _table(model))], ["ids", "decoded"])
+
+    return both(text)

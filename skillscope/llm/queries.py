@@ -95,7 +95,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = piece_encoding.read_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = (_table(spark, sf_dir, "documents").select("doc_id", piece_encoding.encode(F.col("text"), model).alias("ids"))
-               .withColumn("decoded", piece_encoding.decode(F.col("ids"), model)))
+    encoded = (_table(spark, sf_dir, "documents").select("doc_id", piece_encoding.encode_and_decode(F.col("text"), model).alias("pieces"))
+               .select("doc_id", "pieces.*"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -27,12 +27,14 @@ def odd_texts():
 def check(spark, texts, library):
     model = pieces.read_model(MODEL)
     frame = spark.createDataFrame([(t, "x") for t in texts], "text string, ids string").repartition(3)
-    rows = frame.select("text", pieces.encode(F.col("text"), model).alias("ids")).withColumn("back", pieces.decode(F.col("ids"), model))
+    rows = (frame.select("text", pieces.encode(F.col("text"), model).alias("ids"), pieces.encode_and_decode(F.col("text"), model).alias("both"))
+            .withColumn("back", pieces.decode(F.col("ids"), model)))
     got = rows.collect()
     assert len(got) == len(texts)
     for r in got:
         want = library.encode(r.text or "")
         assert r.ids == want and r.back == library.decode(want), repr(r.text)[:200]
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
 
 
 def test_odd_texts(spark, library):
@@ -51,3 +53,9 @@ def test_a_full_table_starts_anew(library):
 
 def test_empty_table(spark, library):
     check(spark, [], library)
+
+
+def test_nulls_among_ids_are_skipped(spark, library):
+    ids = library.encode("some words")
+    rows = spark.createDataFrame([(None,), ([],), ([None, *ids, None],)], "ids array<int>")
+    assert [r[0] for r in rows.select(pieces.decode(F.col("ids"), pieces.read_model(MODEL))).collect()] == ["", "", "some words"]
