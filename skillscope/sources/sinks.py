@@ -59,7 +59,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .partitionBy(*partition_by).parquet(path))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed versions of a versioned table, oldest first."""
     fs, jpath = _hadoop_fs(spark, table)
     if not fs.exists(jpath):
         return []
@@ -73,8 +74,8 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest committed version of a versioned table."""
-    versions = _versions(spark, table)
-    return f"{table}/v={versions[-1]}" if versions else None
+    found = versions(spark, table)
+    return f"{table}/v={found[-1]}" if found else None
 
 
 def write_version(df: DataFrame, table: str, version: int | None = None,
@@ -86,7 +87,7 @@ def write_version(df: DataFrame, table: str, version: int | None = None,
     construction), and only an unfinished attempt of it is replaced.
     """
     if version is None:
-        existing = _versions(df.sparkSession, table)
+        existing = versions(df.sparkSession, table)
         version = (existing[-1] + 1) if existing else 0
     path = f"{table}/v={version}"
     write_once(df, path, partition_by)

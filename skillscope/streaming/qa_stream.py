@@ -1,4 +1,8 @@
-"""Q&A pages as streams: daily tag counts and the incremental newest-version tables."""
+"""Q&A pages as streams: daily tag counts and the incremental newest-version tables.
+
+A micro-batch writes only its own rows, or the days it touches. What a table holds as a whole is
+put together when it is read.
+"""
 
 from __future__ import annotations
 
@@ -6,101 +10,111 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import RunParams, new_workspace
 from ..operators.dedup import latest_per_key
-from ..operators.joins import broadcast_if_small
 from ..plans.qa import ANSWER_COLUMNS, QUESTION_COLUMNS, _newest_order
 from ..sources import sinks
 from ..sources.landed import stream_landed
 from ..sources.qa_pages import collect_items
 
+DAY_SECONDS = 86_400
 
-def daily_tag_questions(pages: DataFrame) -> DataFrame:
-    """Distinct questions per raw tag in one-day UTC windows of creation time.
 
-    Works on a stream: repeats are dropped by a stateful de-duplication
-    of (window, tag, question) with no watermark, so late rows still
-    count, and the counts are kept in the aggregation state.
-    """
+def daily_tag_keys(pages: DataFrame) -> DataFrame:
+    """Distinct (day, tag, question_id) of all items; ``day`` counts UTC days since 1970."""
     items = pages.select(F.inline("items"))
-    tagged = (items.select("question_id", "creation_date", F.explode("tags").alias("tag"))
-              .where(F.col("tag").isNotNull() & F.col("creation_date").isNotNull()))
-    keyed = tagged.select(F.window(F.timestamp_seconds("creation_date"), "1 day").alias("window"),
-                          "tag", "question_id")
-    distinct = keyed.dropDuplicates(["window", "tag", "question_id"])
-    counts = distinct.groupBy("window", "tag").agg(F.count(F.lit(1)).alias("questions"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "tag", "questions")
+    return (items.select(F.floor(F.col("creation_date") / DAY_SECONDS).alias("day"), F.explode("tags").alias("tag"), "question_id")
+            .where("tag is not null and day is not null").distinct())
+
+
+def daily_tag_questions(keys: DataFrame) -> DataFrame:
+    """Distinct questions per day and raw tag."""
+    return keys.distinct().groupBy("day", "tag").agg(F.count(F.lit(1)).alias("questions"))
+
+
+def in_windows(counts: DataFrame) -> DataFrame:
+    """Daily counts with the day as a window of time."""
+    return counts.select(F.timestamp_seconds(F.col("day") * DAY_SECONDS).alias("window_start"),
+                         F.timestamp_seconds((F.col("day") + 1) * DAY_SECONDS).alias("window_end"), "tag", "questions")
 
 
 def run_tumbling_counts(pages: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep the complete count table at ``table``, one version per micro-batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_version(batch, table, batch_id)
+    """Keep the counts of all days at ``table``.
+
+    Each batch stores its keys by day and counts the days anew that it touches, from the keys of
+    all batches. So no state is held, and a row counts however late it comes. A repeated batch
+    gives the same counts.
+    """
+    spark = pages.sparkSession
 
-    query = (daily_tag_questions(pages).writeStream.outputMode("complete").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        own = sinks.write_version(daily_tag_keys(batch).hint("rebalance", F.col("day")), f"{table}/keys", batch_id, ["day"])
+        schema = "tag string, question_id bigint, day bigint"
+        days = [r.day for r in sinks.read_table(spark, own, schema=schema).select("day").distinct().collect()]
+        if days:  # no more than the calendar has
+            # ``v`` is the batch that stored a key.
+            keys = sinks.read_table(spark, f"{table}/keys", schema=f"{schema}, v bigint")
+            touched = keys.where(F.col("day").isin(days) & (F.col("v") <= batch_id)).drop("v")
+            sinks.overwrite_partitions(daily_tag_questions(touched), f"{table}/counts", ["day"])
+
+    query = (pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def tumbling_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts that ``run_tumbling_counts`` keeps at ``table``."""
+    schema = "tag string, questions bigint, day bigint"
+    if not sinks.path_exists(spark, f"{table}/counts"):
+        return in_windows(spark.createDataFrame([], schema))
+    return in_windows(sinks.read_table(spark, f"{table}/counts", schema=schema))
+
+
 def tumbling_daily_counts_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     ws = new_workspace(spark, "tumbling_daily_counts")
-    table = f"{ws}/daily_tag_questions"
-    run_tumbling_counts(stream_landed(spark, base, "question_pages"), table, f"{ws}/_checkpoints/daily_tags")
-    return sinks.read_table(spark, sinks.latest_version(spark, table))
+    run_tumbling_counts(stream_landed(spark, base, "question_pages"), f"{ws}/daily_tags", f"{ws}/_checkpoints/daily_tags")
+    return tumbling_counts(spark, f"{ws}/daily_tags")
 
 
-def merge_newest(spark: SparkSession, batch_items: DataFrame, table: str, key: str, columns: list[str],
-                 batch_id: int, limit: int = 1_000_000) -> None:
-    """Write version ``batch_id`` of ``table``: the newest row per key of the previous version and the batch.
+def append_newest(items: DataFrame, table: str, key: str, columns: list[str], batch_id: int) -> None:
+    """Store the newest row per key of one batch, once for each ``batch_id``."""
+    keep = columns + [c for c in items.columns if c.startswith("_")]
+    sinks.write_version(latest_per_key(items, key, _newest_order(), keep), f"{table}/batches", batch_id)
+
+
+def _newest(spark: SparkSession, table: str, key: str) -> tuple[DataFrame, int]:
+    """The newest row per key of all batches, and the last batch."""
+    compacted, batches = (sinks.versions(spark, f"{table}/{part}") for part in ("compacted", "batches"))
+    done = compacted[-1] if compacted else -1
+    paths = [f"{table}/compacted/v={v}" for v in compacted[-1:]] + [f"{table}/batches/v={v}" for v in batches if v > done]
+    return latest_per_key(spark.read.parquet(*paths), key, _newest_order()), max(batches[-1], done)
 
-    Only ids the batch carries are re-aggregated; rows of other ids pass
-    through an anti-join (with the batch's ids broadcast when proven at
-    most ``limit``), so the table is not shuffled by id on every batch.
-    The previous version is the newest committed one below ``batch_id``,
-    so replaying a batch rebuilds the same version.
-    """
-    keep = columns + [c for c in batch_items.columns if c.startswith("_")]
-    rows = batch_items.select(*keep)
-    versions = [v for v in sinks._versions(spark, table) if v < batch_id]
-    order = _newest_order()
-    if not versions:
-        sinks.write_version(latest_per_key(rows, key, order, keep), table, batch_id)
-        return
-    prev = sinks.read_table(spark, f"{table}/v={versions[-1]}").select(*keep)
-    ids, _ = broadcast_if_small(rows.select(F.col(key).alias("_id")).distinct(), limit)
-    same = prev[key].eqNullSafe(ids["_id"])
-    untouched = prev.join(ids, same, "left_anti")
-    touched = prev.join(ids, same, "left_semi").unionByName(rows)
-    merged = untouched.unionByName(latest_per_key(touched, key, order, keep))
-    sinks.write_version(merged, table, batch_id)
-
-
-def run_incremental(pages: DataFrame, ws: str, name: str, key: str, columns: list[str]) -> None:
-    spark = pages.sparkSession
-    table = f"{ws}/{name}"
 
+def compact(spark: SparkSession, table: str, key: str) -> None:
+    """Merge all batches so far into one table, so that readers need not. Run it now and then,
+    beside the stream or between its runs."""
+    rows, last = _newest(spark, table, key)
+    sinks.write_version(rows, f"{table}/compacted", last)
+
+
+def current(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
+    """The newest version of every row, whatever batch brought it."""
+    return _newest(spark, table, key)[0].select(*columns)
+
+
+def run_incremental(pages: DataFrame, table: str, checkpoint: str, key: str, columns: list[str]) -> None:
+    """Add the items of newly landed pages to ``table``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        items = collect_items(batch)
-        raw = f"{ws}/raw_{name}/batch_id={batch_id}"
-        sinks.write_once(items, raw)
-        merge_newest(spark, sinks.read_table(spark, raw), table, key, columns, batch_id)
+        append_newest(collect_items(batch), table, key, columns, batch_id)
 
-    query = (pages.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", f"{ws}/_checkpoints/{name}")
+    query = (pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    path = sinks.latest_version(spark, table)
-    return sinks.read_table(spark, path).select(*columns)
-
-
 def incremental_ingest(spark: SparkSession, base: str, ws: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    run_incremental(stream_landed(spark, base, "question_pages", max_files_per_trigger), ws, "questions",
-                    "question_id", QUESTION_COLUMNS)
-    run_incremental(stream_landed(spark, base, "answer_pages", max_files_per_trigger), ws, "answers",
-                    "answer_id", ANSWER_COLUMNS)
-    return current(spark, f"{ws}/questions", QUESTION_COLUMNS)
+    for name, key, columns in (("question", "question_id", QUESTION_COLUMNS), ("answer", "answer_id", ANSWER_COLUMNS)):
+        run_incremental(stream_landed(spark, base, f"{name}_pages", max_files_per_trigger), f"{ws}/{name}s",
+                        f"{ws}/_checkpoints/{name}s", key, columns)
+    return current(spark, f"{ws}/questions", "question_id", QUESTION_COLUMNS)
 
 
 def incremental_ingest_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
