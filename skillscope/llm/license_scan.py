@@ -1,8 +1,8 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Each notice is indexed under its words that are rarest in the corpus. A file's own rarest
-licence words are looked up there; where two of them put a notice at the same place, the
-notice's key phrase must stand at its place too.
+Each notice is indexed under its words that are rarest in the corpus. Where two of a file's
+words put a notice at the same place, the notice's key phrase must stand at its place too, so
+only notices whose key phrase has all its words in the file are looked up.
 """
 
 from __future__ import annotations
@@ -36,9 +36,8 @@ NOTICES = (
 
 VOCABULARY = sorted({w for _, _, notice in NOTICES for w in notice.split()} | {w for p in PHRASES for w in p.split()})
 
-# Words under which a notice is indexed, and a file's rarest words that are looked up.
+# Words under which a notice is indexed.
 POSTED_WORDS = 4
-LOOKED_UP = 12
 
 
 def text_words(text: Column) -> Column:
@@ -75,33 +74,37 @@ def scanned(docs: DataFrame, by_rarity: list[str]) -> DataFrame:
     """
     rank = {w: i for i, w in enumerate(by_rarity)}
     postings = []  # word, number of the notice, place of the word in it
-    for n, (_, _, notice) in enumerate(NOTICES):
+    posted = []  # key phrase and posted words of each notice
+    for n, (_, phrase, notice) in enumerate(NOTICES):
         words = notice.split()
-        for w in sorted(set(words), key=rank.__getitem__)[:POSTED_WORDS]:
+        posted.append((phrase, sorted(set(words), key=rank.__getitem__)[:POSTED_WORDS]))
+        for w in posted[-1][1]:
             postings += [(w, n, at) for at, x in enumerate(words) if x == w]
     index = F.from_json(F.lit("[" + ",".join(f'{{"word":"{w}","notice":{n},"at":{at}}}' for w, n, at in postings) + "]"),
                         "array<struct<word:string,notice:int,at:int>>")
 
-    rows = docs.drop("n_words", "phrase_places", "notice_places", "_words", "_held", "_rarest", "_starts")
+    rows = docs.drop("n_words", "phrase_places", "notice_places", "_words", "_held", "_looked_up", "_starts")
     own = rows.columns
     rows = rows.select("*", F.explode(F.array(text_words(F.col("text")))).alias("_words"))
     rows = rows.select("*", F.explode(F.array(F.array_intersect(_strings(by_rarity), "_words"))).alias("_held"))
 
+    def holds(phrase: str) -> Column:
+        return F.size(F.array_except(_strings(phrase.split()), "_held")) == 0
+
     def phrase_starts(phrase: str, label: str) -> Column:
         numbers = F.sequence(F.lit(0), F.size("_words") - 1)
         found = F.transform(F.filter(numbers, lambda i: _stands_at(F.col("_words"), i, phrase)),
                             lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
-        held = F.size(F.array_except(_strings(phrase.split()), "_held")) == 0
-        return F.when(held, found).otherwise(F.array().cast("array<struct<start:int,label:string>>"))
+        return F.when(holds(phrase), found).otherwise(F.array().cast("array<struct<start:int,label:string>>"))
 
-    rarest = F.array_intersect(F.slice("_held", 1, LOOKED_UP), _strings(sorted({w for w, _, _ in postings})))
-    rows = rows.select("*", F.explode(F.array(rarest)).alias("_rarest"))
+    possible = F.flatten(F.array(*(F.when(holds(phrase), _strings(words)).otherwise(F.array().cast("array<string>")) for phrase, words in posted)))
+    rows = rows.select("*", F.explode(F.array(F.array_intersect("_held", possible))).alias("_looked_up"))
     hits = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
-                    lambda x: F.array_contains("_rarest", x["word"]))
+                    lambda x: F.array_contains("_looked_up", x["word"]))
     starts = F.flatten(F.transform(hits, lambda h: F.transform(
         F.filter(index, lambda p: p["word"] == h["word"]), lambda p: F.struct(p["notice"].alias("notice"), (h["i"] - p["at"]).alias("start")))))
     nothing = F.array().cast("array<struct<notice:int,start:int>>")
-    rows = rows.select("*", F.explode(F.array(F.when(F.size("_rarest") > 1, F.array_sort(starts)).otherwise(nothing))).alias("_starts"))
+    rows = rows.select("*", F.explode(F.array(F.when(F.size("_looked_up") > 1, F.array_sort(starts)).otherwise(nothing))).alias("_starts"))
     # In order, a start that two words agree on comes twice in a row.
     agreed = F.array_distinct(F.filter(F.zip_with("_starts", F.slice("_starts", 2, F.greatest(F.size("_starts"), F.lit(1))), lambda a, b: F.when(a == b, a)),
                                        lambda x: x.isNotNull()))

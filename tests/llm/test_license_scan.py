@@ -29,6 +29,17 @@ def test_phrases_and_notices(spark, data_dir):
     assert labels(13) == [("mit", 2, 1.0)] and labels(10) == [] and labels(0) == []
 
 
+def test_every_notice_of_a_bundle_is_found(spark, data_dir):
+    corpus = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    text, places = "third party notices", []
+    for label, _, notice in scan.NOTICES:
+        places.append((label, len(text.split()), 1.0))
+        text += f" {notice}"
+    docs = spark.createDataFrame([(1, text, "x", "y")], SCHEMA)
+    for order in (scan.rarity_order(corpus), scan.rarity_order(docs)):
+        assert sorted(map(tuple, scan.scanned(docs, order).first().notice_places)) == sorted(places)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert scan.scanned(docs, scan.rarity_order(docs)).collect() == []
