@@ -19,8 +19,8 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
-LABELLED_TOKEN = r"[A-Za-z0-9+/_=-]{12,}"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Strings that the models learn from and judge.
+TOKEN = r"[A-Za-z0-9+/_=-]{12,}"
 CODES = 128
 SMOOTHING = 20.0
 # Log-likelihood ratio from which a token counts as random.
@@ -83,7 +83,7 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     secret = F.concat(F.filter(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= 12),
                       F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
-    both = docs.select(F.array_distinct(secret).alias("secret"), F.regexp_extract_all(text, F.lit(LABELLED_TOKEN), F.lit(0)).alias("tokens"))
+    both = docs.select(F.array_distinct(secret).alias("secret"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)).alias("tokens"))
     samples = F.concat(F.transform("secret", lambda t: F.struct(t.alias("token"), F.lit(True).alias("is_random"))),
                        F.transform(F.array_except("tokens", "secret"), lambda t: F.struct(t.alias("token"), F.lit(False).alias("is_random"))))
     return both.select(F.explode(samples).alias("s")).select("s.*")
