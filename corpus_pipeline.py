@@ -20,10 +20,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_groups(docs, words_per_shingle=3, most=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may repeat or be null, so rows are told apart by a key of their own; of equal ids the
+    smallest key stays, and a null id only where the group has no other.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_groups(keyed.select(place.alias("doc_id"), "text"), words_per_shingle=3, most=2)
+    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
