@@ -2,7 +2,8 @@
 
 Common words such as articles stand all over running prose and hardly in headers and link
 lists. Each occurrence of such an anchor, chained with the content words that follow it,
-is one signature; a fingerprint is the set of a text's signatures.
+is one signature; a fingerprint is the set of a text's signatures. Texts with few anchors,
+such as tables, code and other languages, are known by all their words.
 """
 
 from __future__ import annotations
@@ -24,14 +25,21 @@ el los las una y es del se por con para su al lo
 
 WORDS = re.compile(r"\w+")
 HEX_DIGITS = 8  # of one signature in a fingerprint
+# Share of the content words that the anchors' chains reach at least in running prose.
+PROSE = 0.25
+# One word in so many ends a piece of a text with few anchors.
+PIECE_WORDS = 4
 
 
 def signatures(text: str, chain: int = 2) -> np.ndarray:
     """Sorted distinct hashes of all spots of a text.
 
     The text's start counts as an anchor too, so that a text without anchors still has a
-    signature, and one of anchors alone is known by its words.
+    signature, and one of anchors alone is known by its words. Where anchors reach too little
+    of a text, all its content words count too, in pieces that end at words picked by their
+    hash: a change of one word leaves the other pieces as they are.
     """
+    digest = xxhash.xxh32_intdigest
     content: list[str] = []
     spots = [("", 0)]
     for word in WORDS.findall(text.lower()):
@@ -40,7 +48,14 @@ def signatures(text: str, chain: int = 2) -> np.ndarray:
         else:
             content.append(word)
     found = {" ".join((a, *content[i:i + chain])) for a, i in spots if i < len(content)}
-    digest = xxhash.xxh32_intdigest
+    reached = {k for a, i in spots if a for k in range(i, min(i + chain, len(content)))}
+    if len(content) > chain and len(reached) < PROSE * len(content):
+        piece: list[str] = []
+        for k, word in enumerate(content, 1):
+            piece.append(word)
+            if digest(word) % PIECE_WORDS == 0 or k == len(content):
+                found.add(" ".join(("", "", *piece)))
+                piece = []
     return np.unique(np.array([digest(s) for s in found or {text}], ">u4"))
 
 

@@ -13,6 +13,15 @@ def test_signatures_follow_anchors():
     assert len(spots.signatures("The cat sat on the mat today, the cat sat")) == 4
 
 
+def test_every_word_counts_in_texts_with_few_anchors():
+    words = [f"item{i}" for i in range(60)]
+    prints = {spots.to_fingerprint(" ".join(words[:i] + ["other"] + words[i + 1:])) for i in range(60)}
+    whole = spots.to_fingerprint(" ".join(words))
+    assert len(prints | {whole}) == 61 and whole == spots.to_fingerprint(" ".join(words))
+    assert all(spots.jaccard(whole, p) > 0.5 for p in prints)
+    assert spots.to_fingerprint("one two three") != spots.to_fingerprint("one two four")
+
+
 def test_jaccard():
     a, b = spots.to_fingerprint("The cat sat on the mat today"), spots.to_fingerprint("The cat sat on the roof today")
     assert spots.jaccard(a, b) == 2 / 6
