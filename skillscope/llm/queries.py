@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skillscope.llm import (license_scan, personal_data, piece_encoding, secret_scan, simhash, source_mix, spot_signatures,
-                            toxicity, vector_search)
+from skillscope.llm import (decontamination, license_scan, personal_data, piece_encoding, prefix_trie, secret_scan, simhash, source_mix, spot_signatures,
+                            token_alignment, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -99,3 +102,56 @@ def piece_ids(spark: SparkSession, sf_dir: str, model_file: str | None = None) -
                .select("doc_id", "pieces.*"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut every document, and how common its links are."""
+    files = (piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.alignment(F.col("text"), *files)
+    rows = _table(spark, sf_dir, "documents").select("doc_id", aligned.alias("found")).select("doc_id", "found.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = token_alignment.with_link_scores(rows.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of every document that stand in a window of a benchmark item, and these items."""
+    rows = decontamination.with_test_spans(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to_word"] - s["from_word"])
+    return rows.select("document.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def _joined_digests(ends: DataFrame) -> DataFrame:
+    """For each ``node`` the SHA-256 of its conversations' ids, ascending and joined by commas.
+
+    Ids are first joined in ranges. The digest then takes in one range after another, so a node
+    with very many conversations needs no more memory than others.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node = digest = None
+        for batch in batches:
+            done = []
+            for row, ids in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()):
+                if row == node:
+                    digest.update(b",")
+                else:
+                    done += [(node, digest.hexdigest())] if digest else []
+                    node, digest = row, hashlib.sha256()
+                digest.update(ids.encode())
+            yield pa.RecordBatch.from_pylist([{"node": n, "ends_sha256": d} for n, d in done], schema)
+        if digest:
+            yield pa.RecordBatch.from_pylist([{"node": node, "ends_sha256": digest.hexdigest()}], schema)
+
+    schema = pa.schema([("node", pa.int64()), ("ends_sha256", pa.string())])
+    ids = F.array_join(F.array_sort(F.collect_list("conv_id")), ",")
+    ranges = ends.groupBy("node", F.shiftright("conv_id", 12).alias("range")).agg(ids.alias("ids"))
+    return ranges.repartition("node").sortWithinPartitions("node", "range").mapInArrow(digests, "node bigint, ends_sha256 string")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, how far it is shared, and who ends there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    rows = trie.nodes.join(_joined_digests(trie.ends), "node", "left")
+    return rows.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+                       F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
