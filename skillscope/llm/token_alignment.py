@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Characters of text aligned at once, tokens of A after which a long text may go on in a lane of its
 # own, and links of one group from which on equal tokens are counted before they are linked.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 LANE_TOKENS = 256
 LARGE_GROUP = 10_000
 # Most id pairs whose counts are sent to every executor; more are joined by shuffling.
@@ -48,18 +48,17 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Tokens:
-    """The bytes of every id of a vocabulary, and the ids as text for two places in a group."""
+    """The bytes of every id of a vocabulary."""
 
-    def __init__(self, entries: list[bytes], last: str):
+    def __init__(self, entries: list[bytes]):
         self.entries = entries
         self.sizes = np.array([len(e) for e in entries], np.int64)
-        self.names = [f"{i},".encode() for i in range(len(entries))] + [f"{i}{last}".encode() for i in range(len(entries))]
 
     def __len__(self) -> int:
         return len(self.entries)
 
-    def text(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.entries.__getitem__, ids.tolist()))
+    def text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.entries.__getitem__, ids))
 
 
 class Pair:
@@ -76,23 +75,28 @@ class Pair:
         entries = [b""] * (max(vocabulary.values()) + 1)
         for entry, i in vocabulary.items():
             entries[i] = entry
-        self.a = Tokens(entries, "|")
+        self.a = Tokens(entries)
 
         pieces = SentencePieceProcessor(model_proto=piece_model)
         self.table = WordTable(pieces)
         self.b = Tokens([bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
-                         else pieces.id_to_piece(i).replace(MARK, " ").encode() for i in range(pieces.vocab_size())], ";")
+                         else pieces.id_to_piece(i).replace(MARK, " ").encode() for i in range(pieces.vocab_size())])
+        # Every id as it is written inside a group, then at the end of its side of the group.
+        self.names = [f"{i}{behind}" for tokens, last in ((self.a, "|"), (self.b, ";")) for behind in (",", last) for i in range(len(tokens))]
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of each text from A and from B; none where the bytes don't come back."""
         none = np.empty(0, np.int64)
         found_a, found_b = [], []
         for text, b in zip(texts, encode_texts(texts, self.table)):
-            a = np.array(self.encoding.encode_ordinary(" " + text) if text else none, np.int64)
             whole = (" " + text).encode()
-            same = bool(text) and self.a.text(a) == whole and self.b.text(b) == whole
-            found_a.append(a if same else none)
-            found_b.append(b.astype(np.int64) if same else none)
+            if text and self.b.text(b.tolist()) == whole:
+                # Merging bytes loses none of them.
+                found_a.append(np.array(self.encoding.encode_ordinary(" " + text), np.int64))
+                found_b.append(b.astype(np.int64))
+            else:
+                found_a.append(none)
+                found_b.append(none)
         return found_a, found_b
 
 
@@ -185,18 +189,16 @@ class Aligned:
         text, code = np.divmod(keys, max(space, 1))
         return text, *np.divmod(code, width), times
 
-    def written(self, pair: Pair) -> list[bytes]:
+    def written(self, pair: Pair) -> list[str]:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-        row = np.empty(len(self.a) + len(self.b), object)
-        for mine, other, ids, tokens, before in ((self.size_a, self.cut_b - self.size_b, self.a, pair.a, self.cut_a),
-                                                 (self.size_b, self.cut_a, self.b, pair.b, self.cut_b)):
-            last = np.zeros(len(ids), np.int64)
-            last[before - 1] = len(tokens)
-            names = np.empty(len(ids), object)
-            names[:] = list(map(tokens.names.__getitem__, (ids + last).tolist()))
-            row[np.arange(len(ids)) + np.repeat(other, mine)] = names
+        row = np.empty(len(self.a) + len(self.b), np.int64)
+        name_a, name_b = self.a.copy(), self.b + 2 * len(pair.a)
+        name_a[self.cut_a - 1] += len(pair.a)
+        name_b[self.cut_b - 1] += len(pair.b)
+        row[np.arange(len(name_a)) + np.repeat(self.cut_b - self.size_b, self.size_a)] = name_a
+        row[np.arange(len(name_b)) + np.repeat(self.cut_a, self.size_b)] = name_b
         ends = np.append(0, self.until_a + self.until_b)
-        return [b"".join(row[i:j].tolist())[:-1] for i, j in zip(ends, ends[1:])]
+        return ["".join(map(pair.names.__getitem__, row[i:j].tolist()))[:-1] for i, j in zip(ends, ends[1:])]
 
 
 def _slices(texts: list[str]) -> Iterator[list[str]]:
@@ -218,7 +220,7 @@ def _table(texts: list[str], pair: Pair) -> pa.StructArray:
     ends = np.searchsorted(of_text, np.arange(len(texts) + 1)).astype(np.int32)
     sizes = [np.diff(until, prepend=0) for until in (found.until_a, found.until_b, found.until_group)]
     return pa.StructArray.from_arrays(
-        [*map(pa.array, sizes), pa.array([x.decode() for x in found.written(pair)], pa.string()), pa.ListArray.from_arrays(pa.array(ends), links)],
+        [*map(pa.array, sizes), pa.array(found.written(pair), pa.string()), pa.ListArray.from_arrays(pa.array(ends), links)],
         ["n_a", "n_b", "n_groups", "groups", "links"])
 
 
