@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skillscope.llm.storage import stored
+from skillscope.llm.text_slices import slices
 
 WINDOW = 10
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -30,8 +31,8 @@ _WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # more automata, and each is sent to the executors by itself.
 BLOCK_WORDS = 200_000
 PART_WORDS = 50_000
-# Characters of text looked through at once.
-SLICE_CHARS = 4_000_000
+# Bytes of text looked through at once.
+SLICE_BYTES = 4_000_000
 
 FOUND = "struct<n_words:bigint,spans:array<struct<from_word:bigint,to_word:bigint,start:bigint,end:bigint>>,items:array<string>>"
 
@@ -189,16 +190,10 @@ def _arrow_type() -> pa.DataType:
     return pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))])
 
 
-def _slices(texts: pa.Array) -> list[pa.Array]:
-    chars = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // SLICE_CHARS
-    ends = [0, *(np.flatnonzero(np.diff(chars)) + 1).tolist(), len(texts)]
-    return [texts.slice(a, b - a) for a, b in zip(ends, ends[1:])]
-
-
 def _found(text: Column, items: tuple[tuple[str, tuple[str, ...]], ...], window: int) -> Column:
     @F.arrow_udf(FOUND)
     def found(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scan(part, _automaton(items, window)) for part in _slices(texts)])
+        return pa.concat_arrays([scan(part, _automaton(items, window)) for part in slices(texts, SLICE_BYTES)])
 
     return found(text)
 

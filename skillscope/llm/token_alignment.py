@@ -23,14 +23,15 @@ from sentencepiece import SentencePieceProcessor
 
 from skillscope.llm.piece_encoding import MARK, WordTable, encode_texts
 from skillscope.llm.storage import stored
+from skillscope.llm.text_slices import slices
 from skillscope.operators.joins import broadcast_if_small
 
 # How a byte-level BPE of this kind splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters of text aligned at once, tokens of A after which a long text may go on in a lane of its
+# Bytes of text aligned at once, tokens of A after which a long text may go on in a lane of its
 # own, and links of one group from which on equal tokens are counted before they are linked.
-SLICE_CHARS = 1_000_000
+SLICE_BYTES = 1_500_000
 LANE_TOKENS = 256
 LARGE_GROUP = 10_000
 # Most id pairs whose counts are sent to every executor; more are joined by shuffling.
@@ -201,18 +202,6 @@ class Aligned:
         return ["".join(map(pair.names.__getitem__, row[i:j].tolist()))[:-1] for i, j in zip(ends, ends[1:])]
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``SLICE_CHARS`` characters."""
-    part, chars = [], 0
-    for text in texts:
-        part.append(text)
-        chars += len(text)
-        if chars >= SLICE_CHARS:
-            yield part
-            part, chars = [], 0
-    yield part
-
-
 def _table(texts: list[str], pair: Pair) -> pa.StructArray:
     found = Aligned.of(pair, texts)
     of_text, a, b, times = found.linked_ids(len(pair.b))
@@ -229,9 +218,11 @@ def alignment(text: Column, byte_bpe: bytes, piece_model: bytes) -> Column:
     ``a1,a2|b1;a3|b2,b3``, and for each linked pair of ids how often it is linked."""
 
     @F.arrow_udf(ALIGNMENT)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = _pair(byte_bpe, piece_model)
-        return pa.concat_arrays([_table(part, pair) for part in _slices([t or "" for t in texts.to_pylist()])])
+        for texts in batches:
+            for part in slices(texts, SLICE_BYTES):
+                yield _table([t or "" for t in part.to_pylist()], pair)
 
     return aligned(text)
 

@@ -1,6 +1,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from skillscope.llm import token_alignment
 from skillscope.llm.piece_encoding import read_model
+from skillscope.llm.text_slices import slices
 
 # Odd texts, made up for the test: marks, bytes without pieces, special names, runs without a space.
 TEXTS = ["Two plain words", "Two plain words", "", None, "▁mark", "  two  spaces ", "\n\tä€😀  x　y", "<|endoftext|> <s>", "don't  \n stop",
@@ -51,12 +53,12 @@ def aligned(docs, files):
     return docs.select("id", token_alignment.alignment(F.col("text"), *map(read_model, files)).alias("x")).select("id", "x.*")
 
 
-@pytest.mark.parametrize("slice_chars, lane, large", [(4_000_000, 256, 10_000), (500, 4, 3)])
-def test_groups_and_links_equal_those_found_token_by_token(files, monkeypatch, slice_chars, lane, large):
-    for name, value in (("SLICE_CHARS", slice_chars), ("LANE_TOKENS", lane), ("LARGE_GROUP", large)):
+@pytest.mark.parametrize("slice_bytes, lane, large", [(4_000_000, 256, 10_000), (500, 4, 3)])
+def test_groups_and_links_equal_those_found_token_by_token(files, monkeypatch, slice_bytes, lane, large):
+    for name, value in (("LANE_TOKENS", lane), ("LARGE_GROUP", large)):
         monkeypatch.setattr(token_alignment, name, value)
     pair = token_alignment.Pair(*map(read_model, files))
-    rows = [r for part in token_alignment._slices([t or "" for t in TEXTS]) for r in token_alignment._table(part, pair).to_pylist()]
+    rows = [r for part in slices(pa.array(TEXTS), slice_bytes) for r in token_alignment._table([t or "" for t in part.to_pylist()], pair).to_pylist()]
     for text, row in zip(TEXTS, rows, strict=True):
         groups = brute(text, files)
         assert row["groups"] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
