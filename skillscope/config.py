@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -62,8 +63,8 @@ def lake_root(spark: SparkSession) -> str:
     """Shared folder for written tables.
 
     Taken from ``spark.skillscope.lake.dir``, else from the cluster's
-    ``spark.checkpoint.dir``, else from the catalog's warehouse folder
-    ``spark.sql.warehouse.dir``.
+    ``spark.checkpoint.dir``. Only a session on a single machine may have neither: it uses
+    the catalog's warehouse folder.
     """
     for key in (LAKE_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -75,9 +76,8 @@ def lake_root(spark: SparkSession) -> str:
         value = None
     if value:
         return value.rstrip("/")
-    value = spark.conf.get("spark.sql.warehouse.dir", None)
-    if value:
-        return value.rstrip("/")
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     raise RuntimeError(
         f"No shared folder for written tables: set {LAKE_DIR_CONF} or spark.checkpoint.dir"
     )

@@ -16,6 +16,8 @@ from ..sources.landed import Landed
 from .vocabulary import ranked_terms
 
 HOURLY, ALL_TIME = "hourly", "all"
+# Stored columns of an hourly history, which is partitioned by day.
+SCORES = "date timestamp_ntz, technology string, value double, day date"
 RESPONSE_KEYS = ["request_id", "geo", "timeframe", "date"]
 
 
@@ -98,14 +100,11 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     The loaded days are the history's own, so a second run on the same
     day appends nothing.
     """
-    if sinks.committed(spark, table):
-        loaded = sinks.read_table(spark, table).select("day").distinct()
-    else:
-        loaded = spark.createDataFrame([], "day date")
+    loaded = sinks.read_table(spark, table, schema=SCORES).select("day").distinct()
     days = days_to_load(loaded, params.end, params.backlog_days)
     scores = hourly_scores(responses, terms, days, params)
     sinks.append(scores, table, ["day"])
-    return sinks.read_table(spark, table, schema=scores.schema).select("date", "technology", "value")
+    return sinks.read_table(spark, table, schema=SCORES).select("date", "technology", "value")
 
 
 def extend_pairwise_history(spark: SparkSession, responses: DataFrame, table: str, region: str) -> DataFrame:
@@ -116,13 +115,12 @@ def extend_pairwise_history(spark: SparkSession, responses: DataFrame, table: st
     so scores compare across keywords.
     """
     rows = responses.where(F.col("geo") == region).withColumn("day", F.to_date("date"))
-    if sinks.committed(spark, table):
-        rows = rows.join(sinks.read_table(spark, table).select("day").distinct(), "day", "left_anti")
+    rows = rows.join(sinks.read_table(spark, table, schema=SCORES).select("day").distinct(), "day", "left_anti")
     first = rows.groupBy("day").agg(F.min("run_at").alias("run_at"))
     long = unpivot_pairs(rows.join(first, ["day", "run_at"], "left_semi"), ["date"], [("kw1", "value1"), ("kw2", "value2")], "technology", "value")
     scores = rounded_mean_scores(long).select("date", "technology", "value", F.to_date("date").alias("day"))
     sinks.append(scores, table, ["day"])
-    return sinks.read_table(spark, table, schema=scores.schema).select("date", "technology", "value")
+    return sinks.read_table(spark, table, schema=SCORES).select("date", "technology", "value")
 
 
 def trend_matrix(series: DataFrame) -> DataFrame:

@@ -107,10 +107,12 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | None = None) -> DataFrame:
-    """A stored table. With its declared ``schema`` a partitioned table without rows, which has
-    no file to take a schema from, reads as an empty one."""
+    """A stored table. With its declared ``schema`` a table that nothing was written to, or a
+    partitioned one without rows, reads as an empty one: neither has a file to take a schema from."""
     reader = spark.read
     if schema is not None:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     elif merge_schema:
         reader = reader.option("mergeSchema", "true")

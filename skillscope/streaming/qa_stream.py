@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from .. import schemas
 from ..config import RunParams, new_workspace
 from ..operators.dedup import latest_per_key
 from ..plans.qa import ANSWER_COLUMNS, QUESTION_COLUMNS, _newest_order
@@ -81,18 +82,21 @@ def append_newest(items: DataFrame, table: str, key: str, columns: list[str], ba
 
 
 def _newest(spark: SparkSession, table: str, key: str) -> tuple[DataFrame, int]:
-    """The newest row per key of all batches, and the last batch."""
+    """The newest row per key of all batches, and the last batch; -1 before the first one."""
     compacted, batches = (sinks.versions(spark, f"{table}/{part}") for part in ("compacted", "batches"))
     done = compacted[-1] if compacted else -1
     paths = [f"{table}/compacted/v={v}" for v in compacted[-1:]] + [f"{table}/batches/v={v}" for v in batches if v > done]
-    return latest_per_key(spark.read.parquet(*paths), key, _newest_order()), max(batches[-1], done)
+    pages = spark.createDataFrame([], schemas.QUESTION_PAGES if key == "question_id" else schemas.ANSWER_PAGES)
+    rows = spark.read.parquet(*paths) if paths else collect_items(pages)
+    return latest_per_key(rows, key, _newest_order()), max([done, *batches])
 
 
 def compact(spark: SparkSession, table: str, key: str) -> None:
     """Merge all batches so far into one table, so that readers need not. Run it now and then,
     beside the stream or between its runs."""
     rows, last = _newest(spark, table, key)
-    sinks.write_version(rows, f"{table}/compacted", last)
+    if last >= 0:
+        sinks.write_version(rows, f"{table}/compacted", last)
 
 
 def current(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
