@@ -34,6 +34,8 @@ class RunParams:
     # Most terms matched by substring with a broadcast nested-loop join (each text is
     # tested against every term); beyond it matching equi-joins substrings instead.
     match_terms: int = 1_000
+    # Buckets of the stored questions, which a lasting table keeps from its first run on.
+    id_buckets: int = 16
 
     @property
     def end(self) -> dt.date:

@@ -55,7 +55,11 @@ def daily_raw_tag_counts(questions: DataFrame, terms: DataFrame, first: dt.date,
     rows = questions.where((F.col("creation_date") >= lo) & (F.col("creation_date") < hi))
     occurrences = rows.select(epoch_day(F.col("creation_date")).alias("date_stackex"),
                               F.explode("tags").alias("tags")).where(F.col("tags").isNotNull())
-    counts = occurrences.groupBy("date_stackex", "tags").agg(F.count(F.lit(1)).alias("size"))
+    return with_main_tags(occurrences.groupBy("date_stackex", "tags").agg(F.count(F.lit(1)).alias("size")), terms, limit)
+
+
+def with_main_tags(counts: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+    """Daily counts of raw tags (date_stackex, tags, size) with the main tag of each."""
     # The raw tags come from the counts themselves (the size test keeps the
     # aggregate whole), so both branches can share one shuffle of the counts.
     raw = counts.where(F.col("size") > 0).select(F.col("tags").alias("raw_tag"))

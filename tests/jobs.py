@@ -4,7 +4,7 @@ import importlib
 
 MODULES = ["skillscope.plans.job_feed", "skillscope.plans.vocabulary", "skillscope.plans.job_staging",
            "skillscope.plans.job_reports", "skillscope.plans.qa", "skillscope.plans.qa_staging",
-           "skillscope.plans.qa_reports", "skillscope.plans.trends", "skillscope.plans.warehouse",
+           "skillscope.plans.qa_reports", "skillscope.plans.trends", "skillscope.plans.warehouse", "skillscope.plans.daily",
            "skillscope.streaming.feed_stream", "skillscope.streaming.qa_stream"]
 
 

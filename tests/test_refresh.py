@@ -50,9 +50,10 @@ def test_pages_landed_later_are_taken_in_and_a_third_run_changes_nothing(spark,
 def test_second_day_equals_one_run_over_all(spark, data_dir):
     """The next day's run gives what a merge over the final log, vocabulary and all pages gives."""
     from skillscope.config import new_workspace
+    from skillscope.plans.daily import next_day_run_job
     from skillscope.plans.job_feed import ingest_feed, snapshot_log
     from skillscope.plans.vocabulary import refresh_vocabulary
-    from skillscope.plans.warehouse import build_warehouse, next_day_run_job, stage_all
+    from skillscope.plans.warehouse import build_warehouse, stage_all
     base, params = f"{data_dir}/sf0.001", RunParams()
     landed, ws = Landed(spark, base), new_workspace(spark, "test")
     early = landed.job_feed_files.where("fetched_at < timestamp '2024-05-31 00:00:00+00:00'")
