@@ -41,6 +41,7 @@ SERIES = (("trends", "gg_trend_value", "indexed_google_trends"), ("jobs", "count
           ("qa", "count_stackex", "indexed_stackex"))
 VALUES = "gg_trend_value double, count_swissdevjobs bigint, salary_avg double, count_stackex bigint"
 FILLED = [column.split()[0] for column in VALUES.split(", ")]
+PEAKS = "series string, tag string, peak double"
 HISTORY = "date date, tag string, gg_trend_value double, indexed_google_trends double, count_swissdevjobs bigint, " \
     "indexed_swissdevjobs double, salary_avg double, count_stackex bigint, indexed_stackex double, avg_indexed double"
 # Whether a question's version was landed on a page; one from the archive gives way to any that was.
@@ -66,17 +67,17 @@ def merge_versions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
                        F.when(takes & F.col("old").isNotNull(), F.struct("old.creation_date", "old.tags")).alias("was"))
 
 
-def updated_peaks(peaks: DataFrame, before: DataFrame, after: DataFrame, whole: DataFrame) -> DataFrame:
-    """The greatest value of every (series, tag), from the peaks so far and the rows of changed days.
+def compared_peaks(peaks: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``peak`` of every (series, tag), from the peaks so far and the rows of changed days.
 
-    Only where a changed day held the peak and nothing now reaches it is the ``whole`` series read.
+    ``lost`` marks those that a changed day held and nothing on these days reaches now: another
+    day has the peak.
     """
     keys = ["series", "tag"]
     top = lambda rows, name: rows.groupBy(*keys).agg(F.max("value").alias(name))
     rows = peaks.join(top(before, "was"), keys, "left").join(top(after, "now"), keys, "full_outer")
     lost = (F.col("was") >= F.col("peak")) & ~F.coalesce(F.col("now") >= F.col("peak"), F.lit(False))
-    kept = rows.where(~F.coalesce(lost, F.lit(False))).select(*keys, F.greatest("peak", "now").alias("peak"))
-    return kept.union(top(whole.join(rows.where(lost).select(*keys), keys, "left_semi"), "peak"))
+    return rows.select(*keys, F.greatest("peak", "now").alias("peak"), F.coalesce(lost, F.lit(False)).alias("lost"))
 
 
 class DailyTables:
@@ -213,14 +214,20 @@ class DailyTables:
         return self.warehouse(run)
 
     def _keep_peaks(self, changed: dict[str, list[dt.date]], run: int) -> None:
+        """Update the peaks; a whole series is read only where a changed day had its peak and lost it."""
         def values(until: int, all_days: bool = False) -> DataFrame:
+            none = self.spark.createDataFrame([], "series string, tag string, value double")
             return reduce(DataFrame.union, [
-                table.select(F.lit(name).alias("series"), "tag", F.col(value).cast("double").alias("value"))
-                for name, value, _ in SERIES for table in [self.days[name].before(until).where(F.lit(all_days) | F.col("date").isin(changed[name]))]])
+                self.days[name].before(until).where(F.lit(True) if all_days else F.col("date").isin(changed[name]))
+                .select(F.lit(name), "tag", F.col(value).cast("double")) for name, value, _ in SERIES if until and (all_days or changed[name])], none)
 
-        schema = "series string, tag string, peak double"
-        peaks = sinks.read_table(self.spark, f"{self.ws}/peaks/run={run - 1}", schema=schema)
-        self._add("peaks", updated_peaks(peaks, values(run), values(run + 1), values(run + 1, all_days=True)), run)
+        peaks = sinks.read_table(self.spark, f"{self.ws}/peaks/run={run - 1}", schema=PEAKS)
+        found = self._add("compared_peaks", compared_peaks(peaks, values(run), values(run + 1)), run)
+        peaks, lost = found.where("not lost").drop("lost"), found.where("lost").select("series", "tag")
+        if not lost.isEmpty():
+            again = values(run + 1, all_days=True).join(lost, ["series", "tag"], "left_semi")
+            peaks = peaks.union(again.groupBy("series", "tag").agg(F.max("value")))
+        self._add("peaks", peaks, run)
 
     def _fill(self, changed: set[dt.date], end: dt.date, run: int) -> None:
         """Carry each tag's last known values from the day before the first changed one to the ``end``."""
@@ -236,11 +243,12 @@ class DailyTables:
         filled = forward_fill(grid.fillna(False, ["shown"]).unionByName(carried), FILLED, "tag", "date").where(F.col("date") >= first)
         filled = self._add("filled_days", filled.select("date", "tag", *FILLED, "shown"), run)
         old = stored.where(F.col("date") >= first).select(*filled.columns)
-        table.write(run, filled, self._days(filled.exceptAll(old).union(old.exceptAll(filled))))
+        both = filled.withColumn("n", F.lit(1)).union(old.withColumn("n", F.lit(-1)))
+        table.write(run, filled, self._days(both.groupBy(*filled.columns).agg(F.sum("n").alias("n")).where("n != 0")))
 
     def warehouse(self, run: int) -> DataFrame:
         """The warehouse as a run left it: gaps filled, every series as a share of its peak, and their mean."""
-        peaks = sinks.read_table(self.spark, f"{self.ws}/peaks/run={run}", schema="series string, tag string, peak double")
+        peaks = sinks.read_table(self.spark, f"{self.ws}/peaks/run={run}", schema=PEAKS)
         by_tag = peaks.groupBy("tag").agg(*[F.max(F.when(F.col("series") == name, F.col("peak"))).alias(f"{name}_peak") for name, _, _ in SERIES])
         rows = self.days["filled"].before(run + 1).where("shown").join(by_tag, "tag", "left")
         rows = rows.withColumns({index: F.try_divide(F.col(value), F.col(f"{name}_peak")) * 100 for name, value, index in SERIES})

@@ -13,7 +13,7 @@ from . import sinks
 class DayTable:
     """Rows with a ``date``; each run adds a version of the days it changes and never rewrites one.
 
-    Runs are numbered. A run that broke off can be repeated under its number: it replaces what it
+    A day has few rows, so those of a run share files. Runs are numbered. A run that broke off can be repeated under its number: it replaces what it
     left and reads only what the runs before it wrote.
     """
 
@@ -23,12 +23,13 @@ class DayTable:
     def write(self, run: int, rows: DataFrame, days: Sequence[dt.date]) -> None:
         """Make ``rows`` the content of ``days``, which may be left without rows."""
         if days:
-            sinks.replace(rows.where(F.col("date").isin(list(days))).repartition("date"), f"{self.path}/rows/run={run}", ["date"])
-            sinks.replace(self.spark.createDataFrame([(d,) for d in days], "date date"), f"{self.path}/days/run={run}")
+            # One row a day marks it as written, whether or not it has others.
+            marks = self.spark.createDataFrame([(d, True) for d in days], "date date, mark boolean")
+            marked = rows.where(F.col("date").isin(list(days))).withColumn("mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+            sinks.replace(marked.hint("rebalance", F.col("date")), f"{self.path}/run={run}")
 
     def before(self, run: int) -> DataFrame:
         """The rows of every day as the runs before ``run`` left them."""
-        days = sinks.read_table(self.spark, f"{self.path}/days", schema="date date, run int").where(F.col("run") < run)
-        newest = days.groupBy("date").agg(F.max("run").alias("run"))
-        rows = sinks.read_table(self.spark, f"{self.path}/rows", schema=f"{self.columns}, run int, date date").where(F.col("run") < run)
-        return rows.join(F.broadcast(newest), ["date", "run"]).drop("run")  # one row a day
+        rows = sinks.read_table(self.spark, self.path, schema=f"date date, {self.columns}, mark boolean, run int").where(F.col("run") < run)
+        newest = rows.where("mark").groupBy("date").agg(F.max("run").alias("run"))
+        return rows.where("not mark").join(F.broadcast(newest), ["date", "run"]).drop("run", "mark")  # one row a day
