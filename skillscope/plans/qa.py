@@ -25,7 +25,7 @@ from ..operators.dedup import desc_nulls_lowest, latest_per_key
 from ..operators.joins import broadcast_if_small, row_count_at_most
 from ..operators.matching import substring_matches
 from ..sources import sinks
-from ..sources.landed import Landed, read_with_new_fields
+from ..sources.landed import Landed
 from ..sources.qa_pages import FETCHED_AT, PAGE_ID, collect_items, flat_columns, flat_names
 from .concurrent import run_concurrently
 from .vocabulary import ranked_terms
@@ -41,8 +41,8 @@ def land_pages(spark: SparkSession, pages: DataFrame, raw_table: str) -> DataFra
     items = collect_items(pages)
     existed = sinks.committed(spark, raw_table)
     if existed:
-        landed_pages = sinks.read_table(spark, raw_table, merge_schema=True).select(PAGE_ID).distinct()
-        items = items.join(landed_pages, PAGE_ID, "left_anti")
+        landed_pages = sinks.read_table(spark, raw_table, merge_schema=True).select(PAGE_ID, FETCHED_AT).distinct()
+        items = items.join(landed_pages, [PAGE_ID, FETCHED_AT], "left_anti")
     sinks.append(items, raw_table)
     # A table made by this one write has one schema; earlier appends may differ.
     return sinks.read_table(spark, raw_table, merge_schema=existed)
@@ -59,6 +59,11 @@ def newest_versions(raw: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return latest_per_key(raw, key, _newest_order(), columns)
 
 
+def item_columns(raw: DataFrame, declared: list[str]) -> list[str]:
+    """The declared columns of a raw table, then those of fields that came later."""
+    return declared + [c for c in raw.columns if c not in (*declared, PAGE_ID, FETCHED_AT)]
+
+
 def missing_parents(question_items: DataFrame, answer_items: DataFrame) -> DataFrame:
     """Distinct question ids that answers refer to and no landed question carries."""
     referenced = answer_items.select("question_id").where(F.col("question_id").isNotNull()).distinct()
@@ -209,12 +214,17 @@ class QaRefresh:
         return self._once("raw_a", lambda: self._land("collect_answers", self.landed.answer_pages, "raw_answers"))
 
     def dedup_questions(self) -> DataFrame:
-        return self._once("dedup_q", lambda: self._store(
-            newest_versions(self.raw_questions(), "question_id", QUESTION_COLUMNS), "questions"))
+        def build():
+            raw = self.raw_questions()
+            questions = self._store(newest_versions(raw, "question_id", item_columns(raw, QUESTION_COLUMNS)), "questions")
+            self._record("dedup_questions", {"questions": questions.count()})
+            return questions
+        return self._once("dedup_q", build)
 
     def dedup_answers(self) -> DataFrame:
         def build():
-            answers = self._store(newest_versions(self.raw_answers(), "answer_id", ANSWER_COLUMNS), "answers")
+            raw = self.raw_answers()
+            answers = self._store(newest_versions(raw, "answer_id", item_columns(raw, ANSWER_COLUMNS)), "answers")
             self._record("dedup_answers", {"answers": answers.count()})
             return answers
         return self._once("dedup_a", build)
@@ -224,13 +234,15 @@ class QaRefresh:
             missing_parents(self.raw_questions(), self.raw_answers()), "missing_parents"))
 
     def backfill(self) -> DataFrame:
-        """The newest questions and, beside them, the missing parents that the archive has."""
+        """The newest questions, with the missing parents that the archive has appended to their table."""
         def build():
             # Answers are not needed here, but their de-duplication can run meanwhile.
             run_concurrently(self.dedup_questions, self.dedup_answers)
             missing = self.missing_parents()
             fetched = self._store(archive_parents(self.landed.question_archive, missing), "backfilled_questions")
-            questions = self.dedup_questions().unionByName(fetched)
+            table = sinks.latest_version(self.spark, f"{self.ws}/questions")
+            sinks.append(fetched, table)
+            questions = sinks.read_table(self.spark, table, schema=self.dedup_questions().schema)
             m, f = missing.count(), fetched.count()
             self._record("backfill_parents", {"missing_ids": m, "backfilled_ids": f, "still_missing": m - f,
                                               "questions": questions.count()})
@@ -298,14 +310,14 @@ def dedup_questions_job(spark: SparkSession, base: str, params: RunParams | None
     r = _refresh(spark, base, params, "dedup_questions")
     out = r.dedup_questions()
     r.flush_audit()
-    return out
+    return out.select(*QUESTION_COLUMNS)
 
 
 def dedup_answers_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r = _refresh(spark, base, params, "dedup_answers")
     out = r.dedup_answers()
     r.flush_audit()
-    return out
+    return out.select(*ANSWER_COLUMNS)
 
 
 def missing_parents_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -315,7 +327,7 @@ def missing_parents_job(spark: SparkSession, base: str, params: RunParams | None
 
 
 def backfill_parents_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    return _refresh(spark, base, params, "backfill_parents").backfill()
+    return _refresh(spark, base, params, "backfill_parents").backfill().select(*QUESTION_COLUMNS)
 
 
 def off_topic_questions_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -353,13 +365,12 @@ PULL_DATE = "pull_date"
 
 
 def land_all_fields(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
-    """Append the items of landed pages with all their fields; returns the whole table.
+    """Append the items of pages not landed before with all their fields; returns the whole table.
 
     A field that earlier loads did not have becomes a new column, NULL in their rows.
     """
-    items = collect_items(pages).withColumn(PULL_DATE, utc_day(F.col(FETCHED_AT))).drop(PAGE_ID, FETCHED_AT)
-    sinks.append(items, table)
-    return sinks.read_table(spark, table, merge_schema=True)
+    raw = land_pages(spark, pages, table)
+    return raw.withColumn(PULL_DATE, utc_day(F.col(FETCHED_AT))).drop(PAGE_ID, FETCHED_AT)
 
 
 def field_growth(raw: DataFrame, object_type: str) -> DataFrame:
@@ -375,8 +386,9 @@ def field_growth(raw: DataFrame, object_type: str) -> DataFrame:
 
 def _land_both(spark: SparkSession, base: str, job: str) -> dict[str, DataFrame]:
     ws = new_workspace(spark, job)
-    return {kind: land_all_fields(spark, read_with_new_fields(spark, base, pages), f"{ws}/raw_{kind}")
-            for kind, pages in (("questions", "question_pages"), ("answers", "answer_pages"))}
+    landed = Landed(spark, base)
+    return {kind: land_all_fields(spark, pages, f"{ws}/raw_{kind}")
+            for kind, pages in (("questions", landed.question_pages), ("answers", landed.answer_pages))}
 
 
 def new_item_fields_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:

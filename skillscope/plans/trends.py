@@ -171,17 +171,24 @@ def trends_single_job(spark: SparkSession, base: str, params: RunParams | None =
     return sinks.read_table(spark, path)
 
 
-def load_day_once_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
-    """Days to load, decided against the landed hourly responses of the region."""
+def load_day_once_job(spark: SparkSession, base: str, params: RunParams | None = None, ws: str | None = None) -> DataFrame:
+    """Days to load, decided against the landed hourly responses of the region.
+
+    Their scores go to the history in ``ws``, by default a new one. A day that it has already is
+    not appended again.
+    """
     p = params or RunParams()
     landed = Landed(spark, base)
     loaded = _series(landed.trend_responses, HOURLY, p.region).select(F.to_date("date").alias("day")).distinct()
     days = days_to_load(loaded, p.end, p.backlog_days)
-    ws = new_workspace(spark, "load_day_once")
-    sinks.append(hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), days, p),
+    ws = ws or new_workspace(spark, "load_day_once")
+    new = days.join(sinks.read_table(spark, f"{ws}/loaded_days", schema="day date"), "day", "left_anti")
+    path = sinks.write_version(new, f"{ws}/chosen_days")
+    chosen = sinks.read_table(spark, path, schema="day date")
+    sinks.append(hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), chosen, p),
                  f"{ws}/gt_historical_interest", ["day"])
-    sinks.append(days, f"{ws}/loaded_days")
-    return sinks.read_table(spark, f"{ws}/loaded_days")
+    sinks.append(chosen, f"{ws}/loaded_days")
+    return chosen
 
 
 def trends_hourly_history_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
