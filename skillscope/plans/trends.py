@@ -100,11 +100,11 @@ def extend_hourly_history(spark: SparkSession, responses: DataFrame, terms: Data
     The loaded days are the history's own, so a second run on the same
     day appends nothing.
     """
-    loaded = sinks.read_table(spark, table, schema=SCORES).select("day").distinct()
+    loaded = sinks.read_loads(spark, table, SCORES).select("day").distinct()
     days = days_to_load(loaded, params.end, params.backlog_days)
     scores = hourly_scores(responses, terms, days, params)
-    sinks.append(scores, table, ["day"])
-    return sinks.read_table(spark, table, schema=SCORES).select("date", "technology", "value")
+    sinks.append_load(scores, table, ["day"])
+    return sinks.read_loads(spark, table, SCORES).select("date", "technology", "value")
 
 
 def extend_pairwise_history(spark: SparkSession, responses: DataFrame, table: str, region: str) -> DataFrame:
@@ -115,12 +115,12 @@ def extend_pairwise_history(spark: SparkSession, responses: DataFrame, table: st
     so scores compare across keywords.
     """
     rows = responses.where(F.col("geo") == region).withColumn("day", F.to_date("date"))
-    rows = rows.join(sinks.read_table(spark, table, schema=SCORES).select("day").distinct(), "day", "left_anti")
+    rows = rows.join(sinks.read_loads(spark, table, SCORES).select("day").distinct(), "day", "left_anti")
     first = rows.groupBy("day").agg(F.min("run_at").alias("run_at"))
     long = unpivot_pairs(rows.join(first, ["day", "run_at"], "left_semi"), ["date"], [("kw1", "value1"), ("kw2", "value2")], "technology", "value")
     scores = rounded_mean_scores(long).select("date", "technology", "value", F.to_date("date").alias("day"))
-    sinks.append(scores, table, ["day"])
-    return sinks.read_table(spark, table, schema=SCORES).select("date", "technology", "value")
+    sinks.append_load(scores, table, ["day"])
+    return sinks.read_loads(spark, table, SCORES).select("date", "technology", "value")
 
 
 def trend_matrix(series: DataFrame) -> DataFrame:
@@ -182,12 +182,12 @@ def load_day_once_job(spark: SparkSession, base: str, params: RunParams | None =
     loaded = _series(landed.trend_responses, HOURLY, p.region).select(F.to_date("date").alias("day")).distinct()
     days = days_to_load(loaded, p.end, p.backlog_days)
     ws = ws or new_workspace(spark, "load_day_once")
-    new = days.join(sinks.read_table(spark, f"{ws}/loaded_days", schema="day date"), "day", "left_anti")
+    new = days.join(sinks.read_loads(spark, f"{ws}/loaded_days", "day date"), "day", "left_anti")
     path = sinks.write_version(new, f"{ws}/chosen_days")
     chosen = sinks.read_table(spark, path, schema="day date")
-    sinks.append(hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), chosen, p),
-                 f"{ws}/gt_historical_interest", ["day"])
-    sinks.append(chosen, f"{ws}/loaded_days")
+    sinks.append_load(hourly_scores(landed.trend_responses, ranked_terms(landed.tech_vocabulary), chosen, p),
+                      f"{ws}/gt_historical_interest", ["day"])
+    sinks.append_load(chosen, f"{ws}/loaded_days")
     return chosen
 
 

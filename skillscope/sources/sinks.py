@@ -106,6 +106,23 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
     return True
 
 
+def append_load(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Append rows as a load of its own, which readers see only once all of it is written.
+
+    A load that broke off leaves nothing behind: the next one takes its place.
+    """
+    write_version(df, table, partition_by=partition_by)
+
+
+def read_loads(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of all finished loads of a table; none before the first."""
+    none = spark.createDataFrame([], schema)
+    paths = [f"{table}/v={v}" for v in versions(spark, table)]
+    if not paths:
+        return none
+    return spark.read.schema(none.schema).option("basePath", table).parquet(*paths).select(*none.columns)
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | None = None) -> DataFrame:
     """A stored table. With its declared ``schema`` a table that nothing was written to, or a
     partitioned one without rows, reads as an empty one: neither has a file to take a schema from."""

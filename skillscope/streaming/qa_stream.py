@@ -10,51 +10,50 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import RunParams, new_workspace
+from ..functions.dates import day_start, epoch_day
 from ..operators.dedup import latest_per_key
 from ..plans.qa import ANSWER_COLUMNS, QUESTION_COLUMNS, _newest_order
 from ..sources import sinks
+from ..sources.day_tables import DayTable
 from ..sources.landed import stream_landed
 from ..sources.qa_pages import collect_items
 
-DAY_SECONDS = 86_400
+# Above the number of every batch.
+LAST_BATCH = 2**31 - 1
 
 
-def daily_tag_keys(pages: DataFrame) -> DataFrame:
-    """Distinct (day, tag, question_id) of all items; ``day`` counts UTC days since 1970."""
-    items = pages.select(F.inline("items"))
-    return (items.select(F.floor(F.col("creation_date") / DAY_SECONDS).alias("day"), F.explode("tags").alias("tag"), "question_id")
-            .where("tag is not null and day is not null").distinct())
-
+def tag_bitmaps(pages: DataFrame) -> DataFrame:
+    """The questions of each UTC day and tag as bitmaps.
 
-def daily_tag_questions(keys: DataFrame) -> DataFrame:
-    """Distinct questions per day and raw tag."""
-    return keys.distinct().groupBy("day", "tag").agg(F.count(F.lit(1)).alias("questions"))
+    A bitmap has a bit for each id of its ``bucket``. So a question counts once however often it
+    comes, and what two batches bring is joined by joining their bitmaps.
+    """
+    items = pages.select(F.inline("items"))
+    keys = items.select(epoch_day(F.col("creation_date")).alias("date"), F.explode("tags").alias("tag"), "question_id")
+    return (keys.where("tag is not null and date is not null and question_id is not null")
+            .groupBy("date", "tag", F.bitmap_bucket_number("question_id").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("question_id")).alias("ids")))
 
 
-def in_windows(counts: DataFrame) -> DataFrame:
-    """Daily counts with the day as a window of time."""
-    return counts.select(F.timestamp_seconds(F.col("day") * DAY_SECONDS).alias("window_start"),
-                         F.timestamp_seconds((F.col("day") + 1) * DAY_SECONDS).alias("window_end"), "tag", "questions")
+def _bitmaps(spark: SparkSession, table: str) -> DayTable:
+    return DayTable(spark, f"{table}/bitmaps", "tag string, bucket bigint, ids binary")
 
 
 def run_tumbling_counts(pages: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep the counts of all days at ``table``.
+    """Keep the questions of all days and tags at ``table``.
 
-    Each batch stores its keys by day and counts the days anew that it touches, from the keys of
-    all batches. So no state is held, and a row counts however late it comes. A repeated batch
-    gives the same counts.
+    Each batch joins its bitmaps with the stored ones of the days that it touches. So no state is
+    held, a row counts however late it comes, and what a batch reads doesn't grow with the number
+    of batches before it. A repeated batch gives the same bitmaps.
     """
-    spark = pages.sparkSession
+    spark, stored = pages.sparkSession, _bitmaps(pages.sparkSession, table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        own = sinks.write_version(daily_tag_keys(batch).hint("rebalance", F.col("day")), f"{table}/keys", batch_id, ["day"])
-        schema = "tag string, question_id bigint, day bigint"
-        days = [r.day for r in sinks.read_table(spark, own, schema=schema).select("day").distinct().collect()]
-        if days:  # no more than the calendar has
-            # ``v`` is the batch that stored a key.
-            keys = sinks.read_table(spark, f"{table}/keys", schema=f"{schema}, v bigint")
-            touched = keys.where(F.col("day").isin(days) & (F.col("v") <= batch_id)).drop("v")
-            sinks.overwrite_partitions(daily_tag_questions(touched), f"{table}/counts", ["day"])
+        own = tag_bitmaps(batch)
+        own = sinks.read_table(spark, sinks.write_version(own, f"{table}/batches", batch_id), schema=own.schema)
+        days = [r.date for r in own.select("date").distinct().collect()]  # no more than the calendar has
+        rows = stored.before(batch_id).where(F.col("date").isin(days)).unionByName(own)
+        stored.write(batch_id, rows.groupBy("date", "tag", "bucket").agg(F.bitmap_or_agg("ids").alias("ids")), days)
 
     query = (pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -62,11 +61,9 @@ def run_tumbling_counts(pages: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def tumbling_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts that ``run_tumbling_counts`` keeps at ``table``."""
-    schema = "tag string, questions bigint, day bigint"
-    if not sinks.path_exists(spark, f"{table}/counts"):
-        return in_windows(spark.createDataFrame([], schema))
-    return in_windows(sinks.read_table(spark, f"{table}/counts", schema=schema))
+    """Distinct questions per raw tag in windows of one UTC day, from the bitmaps at ``table``."""
+    counts = _bitmaps(spark, table).before(LAST_BATCH).groupBy("date", "tag").agg(F.sum(F.bitmap_count("ids")).alias("questions"))
+    return counts.select(day_start(F.col("date")).alias("window_start"), day_start(F.date_add("date", 1)).alias("window_end"), "tag", "questions")
 
 
 def tumbling_daily_counts_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from skillscope.config import RunParams, new_workspace
 from skillscope.plans import job_feed, trends
 from skillscope.plans.vocabulary import ranked_terms
+from skillscope.sources import sinks
 from skillscope.sources.landed import Landed
 from skillscope.streaming import feed_stream, qa_stream
 
@@ -47,3 +48,14 @@ def test_streams(spark, data_dir, tmp_path):
     assert same(late, feed_stream.stream_job_feed_job(spark, f"{data_dir}/sf0.001"))
     questions = qa_stream.incremental_ingest(spark, str(tmp_path), ws)
     assert questions.count() == landed.question_pages.select(F.explode("items.question_id")).distinct().count()
+
+
+def test_a_load_that_broke_off_is_loaded_once(spark, data_dir):
+    files, table = Landed(spark, f"{data_dir}/sf0.001").job_feed_files, f"{new_workspace(spark, 'test')}/feed"
+    whole = job_feed.ingest_feed(spark, files, f"{table}_once")
+    # The first append stops while it commits: some of its files are there, its end mark is not.
+    half = job_feed.feed_outcomes(files.where("file_id % 2 = 0"))
+    half.write.partitionBy(*job_feed.FEED_PARTITIONS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v=0")
+    assert sinks.read_loads(spark, table, whole.schema).count() == 0
+    assert same(job_feed.ingest_feed(spark, files, table), whole)
+    assert same(job_feed.ingest_feed(spark, files, table), whole)

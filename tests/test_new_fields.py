@@ -60,4 +60,4 @@ def test_a_day_is_loaded_once(spark, data_dir):
     ws = new_workspace(spark, "test")
     assert [r.day for r in trends.load_day_once_job(spark, f"{data_dir}/sf0.001", later, ws).collect()] == [later.end]
     assert trends.load_day_once_job(spark, f"{data_dir}/sf0.001", later, ws).count() == 0
-    assert sinks.read_table(spark, f"{ws}/loaded_days").count() == 1
+    assert sinks.read_loads(spark, f"{ws}/loaded_days", "day date").count() == 1

@@ -125,9 +125,12 @@ def test_a_batch_writes_only_the_days_it_touches(spark, tmp_path):
 
     assert land() == []
     assert land((1, 5, ["a", "b"]), (2, 86_400, ["a"]), (2, 86_400, None)) == [(0, "a", 1), (0, "b", 1), (1, "a", 1)]
-    first_day = sorted((p.name, p.stat().st_mtime_ns) for p in (tmp_path / "counts/counts/day=0").iterdir())
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "counts/bitmaps").rglob("*.parquet")}
+    before = files()
     assert land((2, 86_400, ["a"]), (3, 86_401, ["a", None])) == [(0, "a", 1), (0, "b", 1), (1, "a", 2)]
-    assert first_day == sorted((p.name, p.stat().st_mtime_ns) for p in (tmp_path / "counts/counts/day=0").iterdir())
+    assert before.items() <= files().items()
+    written = spark.read.parquet(*map(str, files().keys() - before.keys())).select(F.unix_date("date")).distinct().collect()
+    assert [r[0] for r in written] == [1]
 
 
 def test_tumbling_counts_restart_with_late_pages(spark, tmp_path, data_dir):
