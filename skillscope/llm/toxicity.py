@@ -29,10 +29,8 @@ PATTERNS = tuple(map(re.compile, (
     r"(?i)\b(?:shut up|go away|hate you)\b",
 )))
 
-# Labelled documents the model is fitted on, stems it may know, and how many of these vote.
+# Labelled documents the model is fitted on.
 SAMPLE_DOCUMENTS = 8_000
-LEXICON = 1_000
-VOTERS = 200
 # Evidence (likelihood ratio statistic) from which a stem enters the lexicon.
 EVIDENCE = 30.0
 # Correlation, beyond what the label explains, from which voters count as repeating each other.
@@ -50,9 +48,9 @@ class ToxicityModel:
 
 
 def stems(text: str) -> set[str]:
-    """The first letters of all words of a text."""
+    """All words of a text, whole, and the beginnings that longer ones share with their other forms."""
     words = set(WORDS.findall(text.lower()))
-    return {w[:n] for n in STEM_LENGTHS for w in words if len(w) >= n}
+    return words.union(w[:n] for n in STEM_LENGTHS for w in words if len(w) > n)
 
 
 def mined_lexicon(sample: DataFrame) -> list[str]:
@@ -80,8 +78,10 @@ def mined_lexicon(sample: DataFrame) -> list[str]:
     found = (sample.mapInArrow(counts, "stem string, in_toxic long, in_clean long").groupBy("stem")
              .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
              .withColumn("evidence", evidence).where((t > n * share) & (F.col("evidence") >= EVIDENCE))
-             .orderBy(F.desc("evidence"), "stem").limit(LEXICON))
-    return [r.stem for r in found.select("stem").collect()]
+             .orderBy(F.desc("evidence"), "stem"))
+    known = {r.stem: r.evidence for r in found.select("stem", "evidence").collect()}
+    # A longer word joins its beginning only if it tells more.
+    return [s for s, e in known.items() if e > known.get(s[:STEM_LENGTHS[-1]], 0) or len(s) <= STEM_LENGTHS[-1]]
 
 
 def agreed_labels(votes: np.ndarray, start: np.ndarray | None = None, rounds: int = 30) -> np.ndarray:
@@ -153,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for i, r in enumerate(rows):
         features[i, r.known] = 1
         patterns[i, r.patterns] = 1
-    votes = np.column_stack([np.where(toxic, 1, -1), features[:, :VOTERS], patterns, -1 * (features.sum(1) == 0)])
+    votes = np.column_stack([np.where(toxic, 1, -1), features, patterns, -1 * (features.sum(1) == 0)])
     bias, weights = fitted_weights(features, agreed_labels(votes, start=np.where(toxic, 0.9, 0.1)))
     return ToxicityModel(bias, dict(zip(lexicon, weights.tolist())))
 
