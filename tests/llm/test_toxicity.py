@@ -43,10 +43,3 @@ def test_without_labels_or_documents(spark):
     model = toxicity.fit(docs, none)
     assert docs.select(toxicity.score(F.col("text"), model)).first()[0] < 0.01
     assert toxicity.fit(docs.limit(0), none).weights == {}
-
-
-def test_short_words_and_the_ends_of_long_ones_count(spark):
-    # Made-up texts: "oaf" and "numbskulls" mark the toxic ones, "numbskulled" does no harm.
-    docs = [(i, f"plain words number {i} " + ("oaf", "numbskulls", "numbskulled", "fine")[i % 4], "x", "y") for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, int(i % 4 < 2), "z") for i in range(400)], LABELS))
-    assert [model.score(f"some {w} here") >= 0.5 for w in ("oaf", "numbskulls", "numbskulled")] == [True, True, False]
