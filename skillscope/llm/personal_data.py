@@ -26,8 +26,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A stretch of digit groups, and the most groups one number may have.
-STRETCH = re.compile(r"[+(]*[0-9][0-9 ().+-]*")
+# A stretch of digit groups, and the most groups one number may have. Signs without a digit
+# behind them are passed once, not again from each of them.
+STRETCH = re.compile(r"(?<![+(])[+(]*+[0-9][0-9 ().+-]*")
 GROUP = re.compile("[0-9]+")
 MAX_GROUPS = 8
 LEAST_DIGITS = 7

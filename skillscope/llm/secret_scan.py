@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from skillscope.llm.text_spans import places
+from skillscope.llm.text_spans import bound, places, replaced, running
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -89,6 +89,24 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
     return both.select(F.explode(samples).alias("s")).select("s.*")
 
 
+def free_tokens(known: Column, tokens: Column) -> Column:
+    """The tokens (start, end, value) that touch none of the known spans."""
+    kind = "array<struct<start:int,is_token:boolean,end:int,value:string>>"
+    marked = F.array_sort(F.concat(
+        F.transform(known, lambda k: F.struct(k["start"], F.lit(False), k["end"], F.lit(None).cast("string"))).cast(kind),
+        F.transform(tokens, lambda t: F.struct(t["start"], F.lit(True), t["end"], t["value"])).cast(kind)))
+
+    def untouched(all_spans: Column) -> Column:
+        covered = running(all_spans, 0, lambda at, s: F.when(s["is_token"], at).otherwise(F.greatest(at, s["end"])))
+        following = F.reverse(running(F.reverse(all_spans), 2**31 - 1, lambda at, s: F.when(s["is_token"], at).otherwise(s["start"])))
+        spans = F.arrays_zip(all_spans.alias("span"), covered.alias("covered"), following.alias("following"))
+        free = F.filter(spans, lambda s: s["span"]["is_token"] & (s["covered"] <= s["span"]["start"]) & (s["following"] >= s["span"]["end"]))
+        return F.transform(free, lambda s: s["span"])
+
+    return F.when(F.size(known) == 0, tokens.cast("array<struct<start:int,end:int,value:string>>")).otherwise(
+        F.transform(bound(marked, untouched), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))))
+
+
 def with_secrets(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add ``known_secrets`` and ``secrets`` to ``docs``: spans by start, then kind.
 
@@ -97,25 +115,18 @@ def with_secrets(docs: DataFrame, model: CharacterModel) -> DataFrame:
     and empty texts have no spans. Input columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.drop("known_secrets", "secrets", "_tokens")
-    rows = rows.select("*", F.explode(F.array(F.struct(known_spans(text).alias("known"), places(text, TOKEN).alias("tokens")))).alias("_found"))
-    rows = rows.select(*[F.col(c) for c in rows.columns if c != "_found"], F.col("_found.known").alias("known_secrets"),
-                       F.col("_found.tokens").alias("_tokens"))
-    free = lambda t: ~F.exists("known_secrets", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-    added = F.transform(F.filter("_tokens", lambda t: free(t) & (model.evidence(t["value"]) >= EVIDENCE)), lambda t: F.struct(
-        t["start"].alias("start"), F.lit(KINDS.index("random")).alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind"))).cast(SPANS)
-    return rows.withColumn("secrets", F.array_sort(F.concat("known_secrets", added))).drop("_tokens")
+    rows = docs.drop("known_secrets", "secrets")
 
+    def with_random(known: Column) -> Column:
+        random = F.filter(free_tokens(known, places(text, TOKEN)), lambda t: model.evidence(t["value"]) >= EVIDENCE)
+        added = F.transform(random, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("rank"),
+                                                       t["end"].alias("end"), F.lit("random").alias("kind"))).cast(SPANS)
+        return F.struct(known.alias("known_secrets"), F.array_sort(F.concat(known, added)).alias("secrets"))
 
-def masked(text: Column, secrets: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by ``MASK``."""
-    kind = "struct<at:int,text:string>"
+    # Exploding keeps Spark from working the spans out again for each column.
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns], F.inline(F.array(bound(known_spans(text), with_random))))
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        more = F.when(s["start"] >= done["at"], F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), more.alias("text")).cast(kind)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text")).cast(kind)
-    cut = F.aggregate(secrets, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return F.when(F.size(secrets) > 0, cut).otherwise(text)
+def masked(text: Column, secrets: Column) -> Column:
+    """The text with each span, or run of overlapping spans, replaced by ``MASK``. Null stays null."""
+    return replaced(text, secrets, MASK)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,24 @@ def test_adds_what_plain_formats_miss_and_keeps_them(spark):
                      ("card", "4000056655665556", False), ("email", "me@mail.example.com", True)]
     assert got[1] == got[2] == []
     assert rows.limit(0).select(pd.find(F.col("text"), pd.trained_weights())).collect() == []
+
+
+def test_long_runs_of_signs_are_passed_once():
+    began = time.monotonic()
+    assert pd.all_spans("+" * 200_000 + "x" + "(" * 200_000 + "1", pd.trained_weights()) == ([], [])
+    assert time.monotonic() - began < 20
+
+
+def test_best_segments_equal_trying_every_cut():
+    weights, rng = pd.trained_weights(), random.Random(5)
+    for _ in range(60):
+        text = pd.made_up_numbers(rng)[0]
+        groups = [m.span() for m in pd.GROUP.finditer(text)][:7]
+        spans, features = pd.segments(text, groups)
+        score = {(*s, k): v for s, row in zip(spans, features @ weights.T) for k, v in enumerate(row) if k or s[1] - s[0] == 1}
+
+        def best(at):
+            return max((score[at, j, k] + best(j) for j in range(at + 1, len(groups) + 1) for k in range(len(pd.LABELS)) if (at, j, k) in score),
+                       default=0.0)
+
+        assert abs(sum(score[s] for s in pd.best_segments(text, groups, weights)) - best(0)) < 1e-6
