@@ -20,8 +20,10 @@ from skillscope.llm.storage import stored
 BITS = 64
 SEED = 42
 
-# Fingerprints below one node of the trie's top, whose pairs one task compares.
+# Most fingerprints below one node of the trie's top, whose pairs one task compares.
 NODE_SIZE = 50_000
+# Levels of the trie that one pass over the fingerprints counts.
+LEVELS = 4
 # Node pairs kept at once, and the pairs of fingerprints below which a node pair is compared directly.
 FRONTIER = 500_000
 DIRECT = 8
@@ -126,28 +128,105 @@ def forest(n: int, pairs) -> np.ndarray:
     return root
 
 
+def top_nodes(prints: DataFrame) -> list[tuple[int, int]]:
+    """Nodes (depth, first bits) of the trie that cover all ``prints``, none with over ``NODE_SIZE`` below it.
+
+    Only nodes that are still too large are counted again, some levels further down, so texts that
+    share their first bits are split as finely as others. A pass gives at most 2**LEVELS counts
+    for each node that is too large.
+    """
+    done, wide, depth = [], [0], 0
+    while wide:
+        depth += LEVELS
+        inside = prints
+        if depth > LEVELS:
+            large = prints.sparkSession.createDataFrame([(_signed(w << (BITS - depth + LEVELS)),) for w in wide], "node long")
+            inside = prints.join(F.broadcast(large), F.shiftleft(F.shiftrightunsigned("print", BITS - depth + LEVELS), BITS - depth + LEVELS) == F.col("node"))
+        counts = [{r["node"]: r["n"] for r in inside.groupBy(F.shiftrightunsigned("print", BITS - depth).alias("node"))
+                   .agg(F.count("*").alias("n")).collect()}]
+        if depth == BITS:  # shiftrightunsigned by 0 keeps the sign
+            counts = [{node % 2**BITS: n for node, n in counts[0].items()}]
+        for _ in range(LEVELS):  # the levels above follow from the lowest one
+            above: dict[int, int] = {}
+            for node, n in counts[0].items():
+                above[node >> 1] = above.get(node >> 1, 0) + n
+            counts.insert(0, above)
+        level = list(counts[0])
+        for down, sizes in enumerate(counts):
+            at = depth - LEVELS + down
+            done += [(at, node) for node in level if sizes[node] <= NODE_SIZE or at == BITS]
+            level = [node for node in level if sizes[node] > NODE_SIZE and at < BITS]
+            if down < LEVELS:
+                level = [child for node in level for child in (2 * node, 2 * node + 1) if child in counts[down + 1]]
+        wide = level
+    return sorted(done, key=lambda x: x[1] << (BITS - x[0]))
+
+
+def _signed(number: int) -> int:
+    return number - 2**BITS if number >= 2**(BITS - 1) else number
+
+
+def nodes_near(prints: np.ndarray, starts: np.ndarray, depths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, k): fingerprint i and top node k agree in the node's first bits but for ``most`` at most.
+
+    ``starts`` are the smallest numbers below each node, in order. All fingerprints go down the
+    tree of nodes together, and leave a branch where they differ too much.
+    """
+    i = np.arange(len(prints))
+    lo, hi, apart = np.zeros(len(i), np.int64), np.full(len(i), len(starts), np.int64), np.zeros(len(i), np.int64)
+    found = []
+    for depth in range(BITS + 1):
+        single = hi - lo == 1
+        x, k = i[single], lo[single]
+        unused = np.where(depths[k] > 0, BITS - depths[k], 0).astype(np.uint64)
+        differing = np.where(depths[k] > 0, np.bitwise_count((prints[x] ^ starts[k]) >> unused), 0)
+        found.append((x[differing <= most], k[differing <= most]))
+        i, lo, hi, apart = i[~single], lo[~single], hi[~single], apart[~single]
+        if not len(i):
+            break
+        bit = np.uint64(1 << (BITS - 1 - depth))
+        middle, one = _split(starts, lo, hi, bit), (prints[i] & bit) > 0
+        i, lo, hi, apart = (np.concatenate(x) for x in ((i, i), (lo, middle), (middle, hi), (apart + one, apart + ~one)))
+        kept = (lo < hi) & (apart <= most)
+        i, lo, hi, apart = i[kept], lo[kept], hi[kept], apart[kept]
+    return np.concatenate([x for x, _ in found]), np.concatenate([k for _, k in found])
+
+
+def paired_nodes(prints: DataFrame, nodes: list[tuple[int, int]], most: int) -> DataFrame:
+    """Each fingerprint once for every pair of top nodes (left_node, right_node) in which it may have partners."""
+    starts = np.array([node << (BITS - depth) for depth, node in nodes], np.uint64)
+    depths = np.array([depth for depth, _ in nodes], np.int64)
+
+    def spread(batches):
+        for batch in batches:
+            own = batch["print"].to_numpy().view(np.uint64)
+            home = np.searchsorted(starts, own, side="right") - 1
+            for part in np.array_split(np.arange(len(own)), len(own) // 2000 + 1):
+                i, k = nodes_near(own[part], starts, depths, most)
+                at = home[part][i]
+                yield pa.record_batch({"print": own[part][i].view(np.int64), "left_node": np.minimum(at, k), "right_node": np.maximum(at, k)})
+
+    return prints.select("print").mapInArrow(spread, "print long, left_node long, right_node long")
+
+
 def near_links(prints: DataFrame, most: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints ``print`` within ``most`` bits.
 
     The trie's top nodes are paired first; a pair of nodes is one group of rows, and a
-    fingerprint goes to every pair that its node takes part in. A group returns one link
+    fingerprint goes to every pair in which it may have partners. A group returns one link
     a fingerprint at most: which others it is joined to, not every pair.
     """
-    n = prints.count()
-    top = max(0, (n // NODE_SIZE).bit_length())
-    flips = [sum(1 << b for b in bits) for k in range(min(most, top) + 1) for bits in combinations(range(top), k)]
-    node = F.shiftrightunsigned("print", BITS - top) if top else F.lit(0).cast("long")
-    paired = (prints.select("print", node.alias("node"))
-              .withColumn("other", F.explode(F.array(*[F.col("node").bitwiseXOR(F.lit(f).cast("long")) for f in flips])))
-              .select("print", F.least("node", "other").alias("left_node"), F.greatest("node", "other").alias("right_node")))
+    nodes = top_nodes(prints)
 
     def links(key: tuple, rows: pa.Table) -> pa.Table:
         own = np.sort(rows["print"].to_numpy().view(np.uint64))
-        root = forest(len(own), near_pairs(own, top, key[0].as_py(), key[1].as_py(), most))
+        (a, left), (b, right) = (nodes[k.as_py()] for k in key)
+        top = min(a, b)  # neither node lies below the other, so the rows tell them apart at this depth too
+        root = forest(len(own), near_pairs(own, top, left >> (a - top), right >> (b - top), most))
         joined = np.flatnonzero(root != np.arange(len(own)))
         return pa.table({"a": own[joined].view(np.int64), "b": own[root[joined]].view(np.int64)})
 
-    return paired.groupBy("left_node", "right_node").applyInArrow(links, "a long, b long")
+    return paired_nodes(prints, nodes, most).groupBy("left_node", "right_node").applyInArrow(links, "a long, b long")
 
 
 def near_groups(docs: DataFrame, words_per_shingle: int = 3, most: int = 2) -> DataFrame:

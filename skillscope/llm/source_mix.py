@@ -119,17 +119,49 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """
     placed, mix = mixed_blocks(docs, **settings)
     taken = taken_words(placed, mix).where("size(uses) > 0").groupBy("doc_id", "source", "size").agg(F.max("uses").alias("uses")).hint("merge")
-    counted = docs.select(*[F.col(c) for c in docs.columns],
-                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"))
+    # The documents' own columns travel in one struct, where their names clash with none of these.
+    counted = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     copies = F.sequence(F.lit(1), F.array_max(F.transform("t.uses", lambda u: u["times"])).cast("int"))
-    rows = (counted.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
-                                    & F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d._size") == F.col("t.size")))
-            .select("d.*", F.col("t.uses").alias("_uses"), F.explode(copies).alias("_copy")))
-    rows = rows.withColumn("_uses", F.filter("_uses", lambda u: u["times"] >= F.col("_copy")))
-    kept = F.aggregate("_uses", F.lit(0).cast("long"), lambda n, u: n + u["to_word"] - u["from_word"])
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    rows = rows.withColumn("_words", F.explode(F.array(F.when(kept < F.col("_size"), words))))
-    cut = F.array_join(F.flatten(F.transform("_uses", lambda u: F.slice("_words", (u["from_word"] + 1).cast("int"),
-                                                                       (u["to_word"] - u["from_word"]).cast("int")))), "")
-    rows = rows.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut))
-    return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    rows = (counted.alias("d").join(taken.alias("t"), F.col("doc.doc_id").eqNullSafe(F.col("t.doc_id"))
+                                    & F.col("doc.source").eqNullSafe(F.col("t.source")) & (F.col("d.size") == F.col("t.size")))
+            .select("doc", "d.size", F.col("t.uses").alias("uses"), F.explode(copies).alias("copy")))
+    rows = rows.withColumn("uses", F.filter("uses", lambda u: u["times"] >= F.col("copy")))
+    kept = F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + u["to_word"] - u["from_word"])
+    words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    rows = rows.withColumn("words", F.explode(F.array(F.when(kept < F.col("size"), words))))
+    cut = F.array_join(F.flatten(F.transform("uses", lambda u: F.slice("words", (u["from_word"] + 1).cast("int"),
+                                                                      (u["to_word"] - u["from_word"]).cast("int")))), "")
+    rows = rows.select("doc", F.when(F.col("words").isNull(), F.col("doc.text")).otherwise(cut).alias("text"))
+    return with_texts(rows, docs.columns)
+
+
+def with_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of documents kept in the struct ``doc``, with the new ``text`` and its length in ``n_chars``."""
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return rows.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in columns])
+
+
+def shard_texts(docs: DataFrame, **settings) -> DataFrame:
+    """The mix as output shards: each slot's words, to be written by ``shard`` in order of ``slot``.
+
+    Columns: shard, source, slot, block, text. A block holds ``BLOCK_WORDS`` words of its source's
+    stream, the last one of a source fewer; where it goes over several documents, their words follow
+    each other in the order of the stream. Words are joined by one space.
+    """
+    placed, mix = mixed_blocks(docs, **settings)
+    # Rows alike in id, source and size stand next to each other in the stream; numbers tell them apart.
+    alike = Window.partitionBy("doc_id", "source", "size")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    texts = docs.select("doc_id", "source", size.alias("size"), "text").where("size > 0").withColumn("copy", F.row_number().over(alike.orderBy("text")))
+    places = placed.where("size > 0").withColumn("copy", F.row_number().over(alike.orderBy("first_word")))
+    both = texts.alias("d").join(places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
+                                 & (F.col("d.size") == F.col("p.size")) & (F.col("d.copy") == F.col("p.copy")))
+    both = both.select("d.source", "first_word", "d.size", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    start = F.col("block") * BLOCK_WORDS - F.col("first_word")
+    own = F.slice("words", (F.greatest(start, F.lit(0)) + 1).cast("int"), (F.least(start, F.lit(0)) + BLOCK_WORDS).cast("int"))
+    pieces = (both.withColumn("block", F.explode(F.sequence(F.floor(F.col("first_word") / BLOCK_WORDS), F.floor((F.col("first_word") + F.col("size") - 1) / BLOCK_WORDS))))
+              .select("source", "block", F.struct("first_word", F.array_join(own, " ").alias("text")).alias("piece")))
+    blocks = pieces.groupBy("source", "block").agg(F.array_join(F.array_sort(F.collect_list("piece"))["text"], " ").alias("text"))
+    return (mix.hint("merge").alias("m").join(blocks.alias("b"), F.col("m.source").eqNullSafe(F.col("b.source")) & (F.col("m.block") == F.col("b.block")))
+            .select("shard", "m.source", "slot", "m.block", "text"))

@@ -92,3 +92,20 @@ def test_components_of_long_chains_loops_and_repeats(spark):
 
 def test_empty_table(spark):
     assert simhash.near_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_fingerprints_that_begin_alike_are_split(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_SIZE", 20)
+    shared = np.uint64(0b1011 << 60 | 0b1001 << 44)  # the first 20 bits
+    prints = np.unique(close_numbers(6, 150) >> np.uint64(20) | shared)
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
+    nodes = simhash.top_nodes(rows)
+    assert len(nodes) > len(prints) / 20 and min(depth for depth, _ in nodes) > 20
+    assert all(sum(int(p) >> (64 - depth) == node for p in prints) <= 20 for depth, node in nodes)
+    groups = simhash.paired_nodes(rows, nodes, 2).groupBy("left_node", "right_node").count().collect()
+    assert max(r["count"] for r in groups) <= 40
+    roots = {r.node: r.root for r in components(simhash.near_links(rows, 2)).collect()}
+    found = {}
+    for p, g in zip(prints.view(np.int64).tolist(), plain_groups([int(p) for p in prints])):
+        found.setdefault(g, set()).add(roots.get(p, p))
+    assert all(len(x) == 1 for x in found.values()) and len(set.union(*found.values())) == len(found)
