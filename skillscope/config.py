@@ -29,11 +29,8 @@ class RunParams:
     region: str = "CH"
     fill_scope: str = "key"
     backlog_days: int = 3
-    # Largest dimension (vocabulary) this run broadcasts; beyond it joins shuffle.
+    # Largest dimension (vocabulary) this run sends to every task; beyond it joins shuffle.
     broadcast_rows: int = 100_000
-    # Most terms matched by substring with a broadcast nested-loop join (each text is
-    # tested against every term); beyond it matching equi-joins substrings instead.
-    match_terms: int = 1_000
     # Buckets of the stored questions, which a lasting table keeps from its first run on.
     id_buckets: int = 16
 

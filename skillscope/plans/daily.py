@@ -142,7 +142,7 @@ class DailyTables:
 
         def counted(side: DataFrame, by: DataFrame, sign: int) -> DataFrame:
             side = side.where(F.col("creation_date") >= p.start_epoch)
-            topical = side.join(off_topic(side, by, p.match_terms), "question_id", "left_anti")
+            topical = side.join(off_topic(side, by, p.broadcast_rows), "question_id", "left_anti")
             return topical.select(epoch_day(F.col("creation_date")).alias("date"), F.explode("tags").alias("tags"), F.lit(sign).alias("n"))
 
         both = counted(now, terms, 1).union(counted(was, terms if earlier_terms is None else earlier_terms, -1))
@@ -198,7 +198,7 @@ class DailyTables:
 
         def qa(days: list[dt.date]) -> DataFrame:
             counts = self.days["raw_tags"].before(run + 1).where(F.col("date").isin(days)).withColumnRenamed("date", "date_stackex")
-            rows = stage_qa_index(with_main_tags(counts, terms, p.match_terms), terms, p.broadcast_rows)
+            rows = stage_qa_index(with_main_tags(counts, terms, p.broadcast_rows), terms, p.broadcast_rows)
             return rows.select(F.col("date_stackex").alias("date"), F.col("tag_stackex").alias("tag"), "count_stackex")
 
         def trends(days: list[dt.date]) -> DataFrame:

@@ -22,8 +22,8 @@ from ..config import RunParams, new_workspace
 from ..functions.dates import utc_day
 from ..functions.tags import tag_text
 from ..operators.dedup import desc_nulls_lowest, latest_per_key
-from ..operators.joins import broadcast_if_small, row_count_at_most
-from ..operators.matching import substring_matches
+from ..operators.joins import broadcast_if_small
+from ..operators.matching import with_terms
 from ..sources import sinks
 from ..sources.landed import Landed
 from ..sources.qa_pages import FETCHED_AT, PAGE_ID, collect_items, flat_columns, flat_names
@@ -85,15 +85,10 @@ def off_topic(questions: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
     NULL tags are never off-topic; an empty list always is; with no terms,
     nothing is.
     """
-    t = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
-    count = row_count_at_most(t, limit)
-    if count == 0:
+    if terms.where("term <> ''").isEmpty():
         return questions.select("question_id").limit(0)
     texts = questions.where(F.col("tags").isNotNull()).select("question_id", tag_text(F.col("tags")).alias("text"))
-    if count:  # few terms go to the questions, which then need no shuffle by their text
-        return texts.join(F.broadcast(t), F.col("text").contains(F.col("term")), "left_anti").select("question_id").distinct()
-    matched = substring_matches(texts, "text", t, "term", limit).select("text").distinct()
-    return texts.join(matched, "text", "left_anti").select("question_id").distinct()
+    return with_terms(texts, "text", terms, "term", limit).where(F.size("found_terms") == 0).select("question_id").distinct()
 
 
 def prune(questions: DataFrame, answers: DataFrame, off: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -252,7 +247,7 @@ class QaRefresh:
 
     def off_topic(self) -> DataFrame:
         return self._once("off", lambda: self._store(
-            off_topic(self.backfill(), self.terms(), self.p.match_terms), "off_topic"))
+            off_topic(self.backfill(), self.terms(), self.p.broadcast_rows), "off_topic"))
 
     def pruned(self) -> tuple[DataFrame, DataFrame]:
         def build():

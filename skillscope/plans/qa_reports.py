@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..config import RunParams, new_workspace
 from ..functions.dates import epoch_day
 from ..functions.tags import tag_text
-from ..operators.joins import row_count_at_most
-from ..operators.matching import substring_matches
+from ..operators.matching import with_terms
 from ..sources.landed import Landed
 from .qa import QaRefresh
 
@@ -32,16 +31,9 @@ def answers_with_tags(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def term_matches(questions: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
-    """(term, question_id) for every term that is a literal substring of the question's tag text.
-
-    Few terms are broadcast to the questions. More are matched once for each distinct tag text.
-    """
+    """(term, question_id) for every term that is a literal substring of the question's tag text."""
     texts = questions.where(F.col("tags").isNotNull()).select("question_id", tag_text(F.col("tags")).alias("text"))
-    t = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
-    if row_count_at_most(t, limit) is not None:
-        return texts.join(F.broadcast(t), F.col("text").contains(F.col("term"))).select("term", "question_id")
-    matched = substring_matches(texts, "text", t, "term", limit)
-    return texts.join(matched, "text", "inner").select("term", "question_id")
+    return with_terms(texts, "text", terms, "term", limit).select(F.explode("found_terms").alias("term"), "question_id")
 
 
 def technology_share(questions: DataFrame, answers: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
@@ -83,9 +75,9 @@ def answers_with_tags_job(spark: SparkSession, base: str, params: RunParams | No
 
 def term_question_matches_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r = _refresh(spark, base, params, "term_question_matches")
-    return term_matches(r.dedup_questions(), r.terms(), r.p.match_terms)
+    return term_matches(r.dedup_questions(), r.terms(), r.p.broadcast_rows)
 
 
 def technology_share_report_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
     r = _refresh(spark, base, params, "technology_share_report")
-    return technology_share(r.questions(), r.answers(), r.terms(), r.p.match_terms)
+    return technology_share(r.questions(), r.answers(), r.terms(), r.p.broadcast_rows)

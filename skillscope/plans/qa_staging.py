@@ -86,7 +86,7 @@ def stage_qa(refresh: QaRefresh, ws: str, with_index: bool = True) -> tuple[Data
     """
     p = refresh.p
     tags_path, index_path = f"{ws}/stackex_staged_tags", f"{ws}/stackex_staged_index"
-    staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.match_terms)
+    staged = daily_raw_tag_counts(refresh.questions(), refresh.terms(), p.start, p.end, p.broadcast_rows)
     sinks.replace(staged.repartition("date_stackex"), tags_path, ["date_stackex"])
     staged = sinks.read_table(refresh.spark, tags_path, schema=staged.schema).select(*STAGED_TAG_COLUMNS)
     if not with_index:
@@ -101,7 +101,7 @@ def rebuild_days(refresh: QaRefresh, tags_path: str, first: dt.date, last: dt.da
     A chosen day that has no rows any more gets one row of size 0 in place of its old ones,
     which readers leave out.
     """
-    redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.match_terms)
+    redo = daily_raw_tag_counts(refresh.questions(), refresh.terms(), first, last, refresh.p.broadcast_rows)
     days = refresh.spark.range(1).select(F.explode(day_spine(F.lit(first), F.lit(last))).alias("date_stackex"))
     emptied = days.join(redo.select("date_stackex").distinct(), "date_stackex", "left_anti").withColumn("size", F.lit(0).cast("long"))
     sinks.overwrite_partitions(redo.unionByName(emptied, allowMissingColumns=True).repartition("date_stackex"), tags_path, ["date_stackex"])
@@ -120,7 +120,7 @@ def classify_raw_tags_job(spark: SparkSession, base: str, params: RunParams | No
     landed = Landed(spark, base)
     items = collect_items(landed.question_pages, lineage=False)
     raw = items.select(F.explode("tags").alias("raw_tag"))
-    return classify_raw_tags(raw, ranked_terms(landed.tech_vocabulary), p.match_terms)
+    return classify_raw_tags(raw, ranked_terms(landed.tech_vocabulary), p.broadcast_rows)
 
 
 def stage_qa_tags_job(spark: SparkSession, base: str, params: RunParams | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def stage_qa_index_job(spark: SparkSession, base: str, params: RunParams | None
     """The staged index table alone, folded straight from the daily raw-tag counts."""
     r, ws = _refresh(spark, base, params, "stage_qa_index")
     p = r.p
-    counts = daily_raw_tag_counts(r.questions(), r.terms(), p.start, p.end, p.match_terms)
+    counts = daily_raw_tag_counts(r.questions(), r.terms(), p.start, p.end, p.broadcast_rows)
     path = f"{ws}/stackex_staged_index"
     sinks.replace(stage_qa_index(counts, r.terms(), p.broadcast_rows), path)
     return sinks.read_table(spark, path)

@@ -10,7 +10,7 @@ from skillscope.functions.html import nth_paragraph, split_bullet_list
 from skillscope.functions.salary import salary_bounds
 from skillscope.operators.dedup import desc_nulls_lowest, latest_per_key
 from skillscope.operators.indexing import index_to_peak
-from skillscope.operators.matching import substring_matches
+from skillscope.operators.matching import substring_matches, with_terms
 from skillscope.plans.job_staging import stage_jobs
 from skillscope.plans.qa import off_topic, prune
 from skillscope.plans.qa_staging import classify_raw_tags
@@ -209,3 +209,11 @@ def test_salary_text_with_a_line_break_is_no_number_and_large_bounds_have_a_mean
     df = spark.createDataFrame([("80 - 100\n",), ("9000000000000000000 - 9000000000000000000",)], "t string")
     lower, upper = salary_bounds(F.col("t"))
     assert [tuple(r) for r in df.select(upper, range_midpoint(lower, upper)).collect()] == [(None, None), (9 * 10**18, 9e18)]
+
+
+def test_very_many_terms_take_one_pass(spark):
+    terms = spark.range(50_000).select(F.concat(F.lit("t"), "id", F.lit("x")).alias("term"))
+    texts = spark.createDataFrame([(1, "t7x,at49999x-t7x"), (2, "t7"), (3, None), (4, "")], "id long, text string")
+    got = {r.id: r.found_terms for r in with_terms(texts, "text", terms, "term", 100_000).collect()}
+    assert got == {1: ["t49999x", "t7x"], 2: [], 3: [], 4: []}
+    assert got == {r.id: r.found_terms for r in with_terms(texts, "text", terms, "term", 10).collect()}
