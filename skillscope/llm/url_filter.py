@@ -17,10 +17,11 @@ def intervals(changes: DataFrame) -> DataFrame:
 
     An entry is active from an ``add`` to the next ``remove``, the end exclusive and null while it
     is active. Of changes at one time the ``remove`` counts last. Repeated changes have no effect;
-    rows with a null are left out.
+    rows with a null are left out. The case of an entry's path counts, that of its host does not.
     """
+    entry = F.concat(F.lower(F.regexp_extract("entry", "^[^/]*", 0)), F.regexp_extract("entry", "(?s)/.*$", 0))
     by_entry = Window.partitionBy("list", "entry").orderBy("changed_at", "action")
-    turns = (changes.where("action in ('add', 'remove')").select("list", F.lower("entry").alias("entry"), "action", "changed_at").dropna()
+    turns = (changes.where("action in ('add', 'remove')").select("list", entry.alias("entry"), "action", "changed_at").dropna()
              .withColumn("before", F.lag("action").over(by_entry)).where("coalesce(before, 'remove') <> action"))
     return (turns.withColumn("valid_to", F.lead("changed_at").over(by_entry)).where("action = 'add'")
             .select("list", "entry", F.col("changed_at").alias("valid_from"), "valid_to").where("valid_to is null or valid_to > valid_from"))
@@ -33,7 +34,7 @@ def url_keys(url: Column) -> Column:
     """
     bare = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^(?:[^/?#@]*@)?([^/?#:]*)", 1)), r"\.$", "")
-    path = F.lower(F.regexp_extract(bare, r"^[^/?#]*(/[^?#]*)", 1))
+    path = F.regexp_extract(bare, r"^[^/?#]*(/[^?#]*)", 1)
     labels, steps = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda s: s != "")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     pages = F.when(F.size(steps) > 0, F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(

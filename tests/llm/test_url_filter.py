@@ -13,7 +13,7 @@ DAY = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
 def plain(url, at, changes):
     if url is None or at is None:
         return [], False
-    parts = urlsplit(url.lower())
+    parts = urlsplit(url)  # its hostname is in lower case, its path as written
     path = [s for s in parts.path.split("/") if s]
     active = []
     for name, entry in {c[:2] for c in changes}:
@@ -46,3 +46,11 @@ def test_empty_tables(spark):
     assert url_filter.judged(captures, changes).collect() == []
     one = spark.createDataFrame([(1, "http://example.com", DAY(0), "x")], CAPTURES)
     assert [(r.matches, r.blocked) for r in url_filter.judged(one, changes).collect()] == [([], False)]
+
+
+def test_case_counts_in_paths_alone(spark):
+    day = dt.datetime(2024, 1, 1)
+    changes = spark.createDataFrame([("block", "A.example/Admin", "add", day)], "list string, entry string, action string, changed_at timestamp")
+    urls = ["http://a.EXAMPLE/Admin/x", "http://a.example/admin", "http://a.example/"]
+    captures = spark.createDataFrame([(u, day) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in url_filter.judged(captures, changes).collect()} == dict(zip(urls, (True, False, False)))
