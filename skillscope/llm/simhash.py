@@ -3,11 +3,16 @@
 Pairs within the allowed number of differing bits are found by walking a binary trie of
 the fingerprints against itself: pairs of nodes go down together, carry the bits in which
 they differ so far, and end when these exceed the allowance.
+
+Two bits can't touch all of three blocks of bits. So there is a trie for each block, of the
+fingerprints turned to begin with it, and its walk starts at nodes that share the whole block.
+A fingerprint then goes to one place in each trie, however many fingerprints there are.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +59,12 @@ def fingerprint(text: Column, words_per_shingle: int = 3) -> Column:
     return prints(text)
 
 
-def near_pairs(prints: np.ndarray, top: int, left: int, right: int, most: int):
+def near_pairs(prints: np.ndarray, top: int, left: int, right: int, most: int, shared: int = 0):
     """Yield arrays (i, j) of positions in sorted ``prints`` that differ in at most ``most`` bits.
 
     One fingerprint lies below the trie node ``left`` and the other below ``right``, both
-    given by their first ``top`` bits. Each pair comes once.
+    given by their first ``top`` bits. Each pair comes once. Pairs that differ in their first
+    ``shared`` bits may be left out.
     """
     def below(node: int) -> tuple[int, int]:
         if not top:
@@ -86,11 +92,10 @@ def near_pairs(prints: np.ndarray, top: int, left: int, right: int, most: int):
         a0, a1, b0, b1, apart = pairs.T
         bit = np.uint64(1 << (BITS - 1 - depth))
         a, b = _split(prints, a0, a1, bit), _split(prints, b0, b1, bit)
-        same = a0 == b0
-        children = [np.stack(x, 1) for x in (
-            (a0, a, b0, b, apart), (a, a1, b, b1, apart), (a0, a, b, b1, apart + 1))]
-        other = ~same  # of a node with itself, the crossed pair comes only once
-        children.append(np.stack((a, a1, b0, b, apart + 1), 1)[other])
+        children = [np.stack(x, 1) for x in ((a0, a, b0, b, apart), (a, a1, b, b1, apart))]
+        if depth >= shared:
+            other = a0 != b0  # of a node with itself, the crossed pair comes only once
+            children += [np.stack((a0, a, b, b1, apart + 1), 1), np.stack((a, a1, b0, b, apart + 1), 1)[other]]
         work.append((depth + 1, np.concatenate(children)))
 
 
@@ -166,8 +171,8 @@ def _signed(number: int) -> int:
     return number - 2**BITS if number >= 2**(BITS - 1) else number
 
 
-def nodes_near(prints: np.ndarray, starts: np.ndarray, depths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, k): fingerprint i and top node k agree in the node's first bits but for ``most`` at most.
+def nodes_near(prints: np.ndarray, starts: np.ndarray, depths: np.ndarray, most: int, shared: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, k): fingerprint i and top node k agree in the node's bits but for ``most`` at most, none of them among the first ``shared``.
 
     ``starts`` are the smallest numbers below each node, in order. All fingerprints go down the
     tree of nodes together, and leave a branch where they differ too much.
@@ -179,21 +184,25 @@ def nodes_near(prints: np.ndarray, starts: np.ndarray, depths: np.ndarray, most:
         single = hi - lo == 1
         x, k = i[single], lo[single]
         unused = np.where(depths[k] > 0, BITS - depths[k], 0).astype(np.uint64)
-        differing = np.where(depths[k] > 0, np.bitwise_count((prints[x] ^ starts[k]) >> unused), 0)
-        found.append((x[differing <= most], k[differing <= most]))
+        differing = np.where(depths[k] > 0, (prints[x] ^ starts[k]) >> unused, 0)
+        near = (np.bitwise_count(differing) <= most) & (differing >> np.maximum(depths[k] - shared, 0).astype(np.uint64) == 0)
+        found.append((x[near], k[near]))
         i, lo, hi, apart = i[~single], lo[~single], hi[~single], apart[~single]
         if not len(i):
             break
         bit = np.uint64(1 << (BITS - 1 - depth))
         middle, one = _split(starts, lo, hi, bit), (prints[i] & bit) > 0
         i, lo, hi, apart = (np.concatenate(x) for x in ((i, i), (lo, middle), (middle, hi), (apart + one, apart + ~one)))
-        kept = (lo < hi) & (apart <= most)
+        kept = (lo < hi) & (apart <= (most if depth >= shared else 0))
         i, lo, hi, apart = i[kept], lo[kept], hi[kept], apart[kept]
     return np.concatenate([x for x, _ in found]), np.concatenate([k for _, k in found])
 
 
-def paired_nodes(prints: DataFrame, nodes: list[tuple[int, int]], most: int) -> DataFrame:
-    """Each fingerprint once for every pair of top nodes (left_node, right_node) in which it may have partners."""
+def paired_nodes(prints: DataFrame, nodes: list[tuple[int, int]], most: int, shared: int = 0) -> DataFrame:
+    """Each fingerprint once for every pair of top nodes (left_node, right_node) in which it may have partners.
+
+    Only partners with the same first ``shared`` bits count. Then nodes that are no deeper are paired with themselves alone.
+    """
     starts = np.array([node << (BITS - depth) for depth, node in nodes], np.uint64)
     depths = np.array([depth for depth, _ in nodes], np.int64)
 
@@ -202,31 +211,43 @@ def paired_nodes(prints: DataFrame, nodes: list[tuple[int, int]], most: int) ->
             own = batch["print"].to_numpy().view(np.uint64)
             home = np.searchsorted(starts, own, side="right") - 1
             for part in np.array_split(np.arange(len(own)), len(own) // 2000 + 1):
-                i, k = nodes_near(own[part], starts, depths, most)
+                i, k = nodes_near(own[part], starts, depths, most, shared)
                 at = home[part][i]
                 yield pa.record_batch({"print": own[part][i].view(np.int64), "left_node": np.minimum(at, k), "right_node": np.maximum(at, k)})
 
     return prints.select("print").mapInArrow(spread, "print long, left_node long, right_node long")
 
 
+def turned(prints: DataFrame, by: int) -> DataFrame:
+    """The fingerprints with their first ``by`` bits moved to the end."""
+    return prints.select(F.shiftleft("print", by).bitwiseOR(F.shiftrightunsigned("print", BITS - by)).alias("print"))
+
+
 def near_links(prints: DataFrame, most: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints ``print`` within ``most`` bits.
 
-    The trie's top nodes are paired first; a pair of nodes is one group of rows, and a
-    fingerprint goes to every pair in which it may have partners. A group returns one link
-    a fingerprint at most: which others it is joined to, not every pair.
+    There is a trie for each of ``most + 1`` blocks of bits, one of which two such fingerprints
+    share. A trie's top nodes are paired first; a pair of nodes is one group of rows, and a
+    fingerprint goes to every pair in which it may have partners: to one, unless over ``NODE_SIZE``
+    fingerprints share the block. A group returns one link a fingerprint at most: which others
+    it is joined to, not every pair.
     """
-    nodes = top_nodes(prints)
+    block = BITS // (most + 1)
+    tries = [turned(prints, turn * block) for turn in range(most + 1)]
+    nodes = [top_nodes(trie) for trie in tries]
 
     def links(key: tuple, rows: pa.Table) -> pa.Table:
         own = np.sort(rows["print"].to_numpy().view(np.uint64))
-        (a, left), (b, right) = (nodes[k.as_py()] for k in key)
+        turn, *pair = (k.as_py() for k in key)
+        (a, left), (b, right) = (nodes[turn][k] for k in pair)
         top = min(a, b)  # neither node lies below the other, so the rows tell them apart at this depth too
-        root = forest(len(own), near_pairs(own, top, left >> (a - top), right >> (b - top), most))
+        root = forest(len(own), near_pairs(own, top, left >> (a - top), right >> (b - top), most, block))
         joined = np.flatnonzero(root != np.arange(len(own)))
-        return pa.table({"a": own[joined].view(np.int64), "b": own[root[joined]].view(np.int64)})
+        back = own << np.uint64(BITS - turn * block) | own >> np.uint64(turn * block)
+        return pa.table({"a": back[joined].view(np.int64), "b": back[root[joined]].view(np.int64)})
 
-    return paired_nodes(prints, nodes, most).groupBy("left_node", "right_node").applyInArrow(links, "a long, b long")
+    spread = [paired_nodes(trie, nodes[turn], most, block).withColumn("turn", F.lit(turn)) for turn, trie in enumerate(tries)]
+    return reduce(DataFrame.union, spread).groupBy("turn", "left_node", "right_node").applyInArrow(links, "a long, b long")
 
 
 def near_groups(docs: DataFrame, words_per_shingle: int = 3, most: int = 2) -> DataFrame:

@@ -109,3 +109,28 @@ def test_fingerprints_that_begin_alike_are_split(spark, monkeypatch):
     for p, g in zip(prints.view(np.int64).tolist(), plain_groups([int(p) for p in prints])):
         found.setdefault(g, set()).add(roots.get(p, p))
     assert all(len(x) == 1 for x in found.values()) and len(set.union(*found.values())) == len(found)
+
+
+def test_each_fingerprint_is_compared_in_as_many_places_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_SIZE", 20)
+    handed_on = []
+    paired = simhash.paired_nodes
+    monkeypatch.setattr(simhash, "paired_nodes", lambda *a: handed_on.append(paired(*a)) or handed_on[-1])
+    for n in (30, 1500):
+        prints = close_numbers(7, n)
+        handed_on.clear()
+        simhash.near_links(spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long"), 2)
+        assert sum(rows.count() for rows in handed_on) == 3 * len(prints)
+
+
+def test_links_where_many_share_a_block_of_bits(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_SIZE", 10)
+    for place in (0, 21, 43):
+        low = close_numbers(8 + place, 60) >> np.uint64(21)
+        prints = np.unique(low << np.uint64(place) | low >> np.uint64(64 - place) if place else low)
+        rows = [(int(p),) for p in prints.view(np.int64)]
+        roots = {r.node: r.root for r in components(simhash.near_links(spark.createDataFrame(rows, "print long"), 2)).collect()}
+        groups = {}
+        for (p,), g in zip(rows, plain_groups([int(p) for p in prints])):
+            groups.setdefault(g, set()).add(roots.get(p, p))
+        assert all(len(x) == 1 for x in groups.values()) and len(set.union(*groups.values())) == len(groups)
